@@ -198,10 +198,15 @@ def scd2_events(changes: DataFrame, keys: list[str], order: list[str], values: l
     time of the key's next event) and the filled values.
     """
     ev = changes.filter(F.col(op) != "UNKNOWN").withColumn("__del", F.col(op) == "DELETE")
-    w = Window.partitionBy(*keys).orderBy(*order)
+    # Fix one position per event first, so every later window sees the same
+    # order even where the ordering columns tie.
+    ev = ev.withColumn("__pos", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    w = Window.partitionBy(*keys).orderBy("__pos")
     ev = ev.withColumn("__grp", F.sum(F.col("__del").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    wf = Window.partitionBy(*keys, "__grp").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    filled = {c: F.when(F.col("__del"), F.lit(None)).otherwise(F.last(c, ignorenulls=True).over(wf))
+    wf = Window.partitionBy(*keys, "__grp").orderBy("__pos").rowsBetween(Window.unboundedPreceding, 0)
+    # a delete's own values never carry into the versions opened after it
+    filled = {c: F.when(F.col("__del"), F.lit(None))
+              .otherwise(F.last(F.when(~F.col("__del"), F.col(c)), ignorenulls=True).over(wf))
               for c in values}
     return ev.withColumns(filled).withColumn("__next_ts", F.lead(order[0]).over(w))
 
@@ -230,14 +235,14 @@ def scd2_track_columns(changes: DataFrame, keys: list[str], order: list[str], va
     show the filled values after the version's last event.
     """
     ev = scd2_events(changes, keys, order, values, op)
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy("__pos")
     prev_del = F.lag(F.col("__del")).over(w)
     changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.lag(F.col(c)).over(w)) for c in tracked])
     opens = ~F.col("__del") & (prev_del.isNull() | prev_del | changed)
     ev = ev.withColumn("__open", opens)
     ev = ev.withColumn("__ver", F.sum(F.col("__open").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     ups = ev.filter(~F.col("__del"))
-    pos = F.struct(*[F.col(o) for o in order])
+    pos = F.col("__pos")
     out = ups.groupBy(*keys, "__ver").agg(
         F.min(order[0]).alias(start),
         F.max_by(F.struct(*[F.col(c) for c in values], F.col("__next_ts").alias("__end")), pos).alias("__last"))
