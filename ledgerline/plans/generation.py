@@ -43,6 +43,17 @@ def generate_bank(spark: SparkSession, customers: int, accounts_per_customer: fl
     return {"customers": cust, "accounts": acc, "transactions": txn}
 
 
+def expand_statement_lines(spark: SparkSession, base: str) -> DataFrame:
+    """One to five statement lines per account (1 + account_id mod 5), keys derived from the account."""
+    from ..operators.cleanse import conform
+    from ..operators.generate import expand_children
+
+    acc = table(spark, base, "accounts").select("account_id")
+    out = expand_children(acc, "account_id", F.lit(1) + F.pmod(F.col("account_id"), F.lit(5)))
+    out = out.withColumn("line_key", F.col("account_id") * 10 + F.col("line_no"))
+    return conform(out, "account_id bigint, line_no int, line_key bigint")
+
+
 def generate_bank_tables(spark: SparkSession, base: str, scale: int = 10) -> DataFrame:
     """Generated transactions for ``scale`` times the customers of the extract (grows with the data).
 
