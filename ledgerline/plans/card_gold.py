@@ -26,6 +26,11 @@ def card_silver(spark: SparkSession, base: str) -> DataFrame:
         .select(*CARD_SILVER_COLUMNS)
 
 
+def card_silver_view(spark: SparkSession, base: str) -> DataFrame:
+    """The published silver card columns (lineage columns dropped)."""
+    return card_silver(spark, base).select(*CARD_SILVER_COLUMNS[:14])
+
+
 def merchant_risk(spark: SparkSession, base: str) -> DataFrame:
     s = card_silver(spark, base).filter(F.col("merchant_id").isNotNull()).withColumn("__a", F.abs("amount"))
     out = s.groupBy("merchant_id").agg(
