@@ -43,17 +43,19 @@ def landing_bronze(spark: SparkSession, base: str) -> DataFrame:
     })
 
 
-BRONZE_RULES = [
-    Rule("account_present", F.col("account_id").isNotNull(), "drop"),
-    Rule("amount_present", F.col("amount").isNotNull(), "drop"),
-    Rule("valid_txn_type", F.col("txn_type").isin("DEBIT", "CREDIT"), "warn"),
-    Rule("mcc_4_chars", F.length("mcc_code") == 4, "warn"),
-]
+def bronze_rules() -> list[Rule]:
+    """Landing expectations: missing account or amount drops the row; the rest only warn."""
+    return [
+        Rule("account_present", F.col("account_id").isNotNull(), "drop"),
+        Rule("amount_present", F.col("amount").isNotNull(), "drop"),
+        Rule("valid_txn_type", F.col("txn_type").isin("DEBIT", "CREDIT"), "warn"),
+        Rule("mcc_4_chars", F.length("mcc_code") == 4, "warn"),
+    ]
 
 
 def landing_silver(spark: SparkSession, base: str) -> DataFrame:
     """Silver landing transactions: expectations, valid types, one row per id, MCC category."""
-    bronze = apply_expectations(landing_bronze(spark, base), BRONZE_RULES)
+    bronze = apply_expectations(landing_bronze(spark, base), bronze_rules())
     valid = bronze.filter(F.col("txn_type").isin("DEBIT", "CREDIT"))
     latest = dedup_latest(valid, ["transaction_id"],
                           [F.desc("_file_modified"), F.desc("_file_path"), F.desc("_line_number")])
@@ -75,7 +77,7 @@ def landing_csv_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def landing_expectation_counts(spark: SparkSession, base: str) -> DataFrame:
     """Pass and fail counts of every bronze expectation, in one pass."""
-    return expectation_report(landing_bronze(spark, base), BRONZE_RULES)
+    return expectation_report(landing_bronze(spark, base), bronze_rules())
 
 
 def monthly_cash_flow(spark: SparkSession, base: str) -> DataFrame:

@@ -18,9 +18,15 @@ CURRENCIES = ["USD", "EUR", "GBP"]
 STATUSES = ["APPROVED", "DECLINED", "REVIEW"]
 NOT_NULL = ["txn_id", "account_id", "merchant_id", "event_ts", "amount", "currency", "status",
             "source_system", "ingest_ts"]
-CHECKS = [Rule("chk_currency", F.col("currency").isin(CURRENCIES)),
-          Rule("chk_status", F.col("status").isin(STATUSES)),
-          Rule("chk_amount", F.col("amount") >= 0)]
+
+
+def payment_checks() -> list[Rule]:
+    """The CHECK constraints of the payments table."""
+    return [Rule("chk_currency", F.col("currency").isin(CURRENCIES)),
+            Rule("chk_status", F.col("status").isin(STATUSES)),
+            Rule("chk_amount", F.col("amount") >= 0)]
+
+
 SILVER_COLUMNS = ("txn_id string, account_id bigint, merchant_id bigint, event_ts timestamp, "
                   "amount decimal(18,2), currency string, status string, ingest_ts timestamp")
 GOLD_COLUMNS = ("event_date date, merchant_id bigint, currency string, txn_count bigint, "
@@ -30,7 +36,7 @@ GOLD_COLUMNS = ("event_date date, merchant_id bigint, currency string, txn_count
 
 def payment_constraint_check(spark: SparkSession, base: str) -> DataFrame:
     """Violations per payments constraint; the write is allowed only if all are 0."""
-    out = constraint_report(table(spark, base, "payments"), NOT_NULL, CHECKS)
+    out = constraint_report(table(spark, base, "payments"), NOT_NULL, payment_checks())
     return conform(out, "constraint_name string, violations bigint, write_allowed boolean")
 
 
@@ -58,7 +64,7 @@ def payments_silver(spark: SparkSession, base: str) -> DataFrame:
 
 def payments_bronze(spark: SparkSession, base: str) -> DataFrame:
     """Bronze payments; reading it fails as a whole if any row breaks a table constraint."""
-    return guard_constraints(table(spark, base, "payments"), NOT_NULL, CHECKS)
+    return guard_constraints(table(spark, base, "payments"), NOT_NULL, payment_checks())
 
 
 def payments_medallion(spark: SparkSession, base: str) -> DataFrame:
