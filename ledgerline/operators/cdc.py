@@ -101,6 +101,40 @@ def after_truncate(changes: DataFrame, seq: str, op: str = "op", truncate_value:
 
 # ---------------------------------------------------------------- incremental runs
 
+def incremental_batch(log: DataFrame, control: DataFrame | None, batch: str,
+                      mark_col: str = "high_water_mark") -> tuple[DataFrame, DataFrame]:
+    """Changes above the stored high-water mark (all of them when no mark is stored yet).
+
+    Returns the changes to apply and the control row to append: the new mark
+    (the greatest batch read, or the old mark when nothing was read) and the
+    row count.  The mark is a one-row aggregate broadcast to the scan.
+    """
+    spark = log.sparkSession
+    if control is None:
+        mark = spark.range(1).select(F.lit(None).cast("bigint").alias("__mark"))
+    else:
+        mark = control.agg(F.max(mark_col).cast("bigint").alias("__mark"))
+    new = log.crossJoin(F.broadcast(mark)).filter(F.col("__mark").isNull() | (F.col(batch) > F.col("__mark")))
+    read = new.groupBy().agg(F.max(batch).alias("__b"), F.count(F.lit(1)).alias("rows_read"))
+    ctl = read.crossJoin(F.broadcast(mark)).select(F.coalesce("__b", "__mark").alias(mark_col), "rows_read")
+    return new.drop("__mark"), ctl
+
+
+def merge_run(target: DataFrame | None, changes: DataFrame, keys: list[str], order: list[str],
+              op: str = "op") -> DataFrame:
+    """One incremental SCD 1 run: the run's best change per key wins over the target's applied change.
+
+    The target keeps the applied change's ordering columns and ``__deleted``
+    tombstones, so a later change below an applied one is ignored.
+    """
+    known = changes.filter(F.col(op) != "UNKNOWN").withColumn("__deleted", F.col(op) == "DELETE")
+    best = latest_per_key(known, keys, order).drop(op)
+    if target is None:
+        return best
+    cols = target.columns
+    both = target.select(*cols).unionByName(best.select(*cols))
+    return latest_per_key(both, keys, order)
+
 def merge_outcomes(changes: DataFrame, keys: list[str], batch: str, order: list[str],
                    compare: list[str], op: str = "op") -> DataFrame:
     """Per batch of an incremental SCD 1 merge: rows read and keys inserted/updated/deleted/unchanged.

@@ -78,6 +78,23 @@ def not_in(left: DataFrame, right: DataFrame, left_col: str, right_col: str) ->
     return kept.join(has_null, how="left_anti")
 
 
+def join_on_derived_key(left: DataFrame, right: DataFrame, left_text: str, pattern: str, right_key: str,
+                        key_name: str = "derived_key", how: str = "left") -> DataFrame:
+    """Join on a key extracted from text: group 1 of ``pattern`` when the whole text matches, as bigint."""
+    full = pattern if pattern.startswith("^") else f"^{pattern}$"
+    key = F.when(F.col(left_text).rlike(full), F.regexp_extract(left_text, full, 1).try_cast("bigint"))
+    r = right.withColumnRenamed(right_key, "__rk")
+    out = left.withColumn(key_name, key).join(r, F.col(key_name) == F.col("__rk"), how)
+    return out.withColumn("matched", F.col("__rk").isNotNull()).drop("__rk")
+
+
+def collated_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
+                  collation: str = "UNICODE_CI_AI", how: str = "inner") -> DataFrame:
+    """Equi-join on text compared under a collation (e.g. ignoring case and accents)."""
+    cond = F.collate(F.col(left_col), collation) == F.collate(F.col(right_col), collation)
+    return left.join(right, cond, how)
+
+
 def scalar_kpis(parts: list[DataFrame]) -> DataFrame:
     """Several one-row aggregates side by side in one row."""
     return reduce(lambda a, b: a.crossJoin(b), parts)

@@ -42,9 +42,9 @@ def apply_expectations(df: DataFrame, rules: list[Rule]) -> DataFrame:
         if r.action == "drop":
             out = out.filter(passes(r))
         elif r.action == "fail":
-            out = out.withColumn("__chk", F.when(passes(r), F.lit(True))
-                                 .otherwise(F.raise_error(F.lit(f"expectation {r.name} failed"))))
-            out = out.drop("__chk")
+            # a filter, not a dropped column, so the optimizer cannot prune the check away
+            out = out.filter(F.when(passes(r), F.lit(True))
+                             .otherwise(F.raise_error(F.lit(f"expectation {r.name} failed"))))
     return out
 
 
@@ -256,21 +256,30 @@ def partition_skew(df: DataFrame) -> DataFrame:
 def profile(df: DataFrame) -> DataFrame:
     """Per column: type, row count, non-NULL and NULL counts, exact distinct count, min and max.
 
-    One aggregate pass (Spark expands the exact distinct counts per column);
-    the result is unpivoted to a row per column.
+    Counts, minimum and maximum (by each type's own order) come from one
+    wide aggregate.  Exact distinct counts come from one narrow stream of
+    (column, value text) pairs: ``distinct`` combines them map-side, so a
+    shuffle carries each partition's distinct values once, instead of one
+    expanded copy of every row per column.  Value text is the type's string
+    form, which is one-to-one for every type here.
     """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("__n")]
     for i, c in enumerate(cols):
-        aggs += [F.count(F.col(c)).alias(f"__nn{i}"), F.count_distinct(F.col(c)).alias(f"__d{i}"),
+        aggs += [F.count(F.col(c)).alias(f"__nn{i}"),
                  F.min(F.col(c)).cast("string").alias(f"__mn{i}"), F.max(F.col(c)).cast("string").alias(f"__mx{i}")]
     one = df.agg(*aggs)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    stack = ", ".join(f"'{c}', '{types[c]}', __nn{i}, __d{i}, __mn{i}, __mx{i}" for i, c in enumerate(cols))
-    long = one.selectExpr("__n", f"stack({len(cols)}, {stack}) as (column_name, data_type, non_null, "
-                                 "distinct_values, min_value, max_value)")
-    return long.select("column_name", "data_type", F.col("__n").alias("row_count"), "non_null",
-                       (F.col("__n") - F.col("non_null")).alias("nulls"), "distinct_values", "min_value", "max_value")
+    stack = ", ".join(f"{i}, '{c}', '{types[c]}', __nn{i}, __mn{i}, __mx{i}" for i, c in enumerate(cols))
+    long = one.selectExpr("__n", f"stack({len(cols)}, {stack}) as (__i, column_name, data_type, non_null, "
+                                 "min_value, max_value)")
+    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("__i"), F.col(c).cast("string").alias("__v"))
+                                         for i, c in enumerate(cols)])))
+    distinct = (pairs.filter(F.col("__v").isNotNull()).distinct()
+                .groupBy("__i").agg(F.count(F.lit(1)).alias("distinct_values")))
+    out = long.join(F.broadcast(distinct), "__i", "left").fillna({"distinct_values": 0})
+    return out.select("column_name", "data_type", F.col("__n").alias("row_count"), "non_null",
+                      (F.col("__n") - F.col("non_null")).alias("nulls"), "distinct_values", "min_value", "max_value")
 
 
 def collation_audit(df: DataFrame, col: str) -> DataFrame:

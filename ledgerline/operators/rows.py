@@ -51,6 +51,26 @@ def sample_by_key_hash(df: DataFrame, key: str, modulus: int = 100, keep: int =
     return df.filter(md5_prefix_bucket(key, modulus) == keep)
 
 
+def split_ordered(df: DataFrame, order_by: list[str], share: float = 0.1,
+                  name: str = "part") -> DataFrame:
+    """Deterministic split: the first ``floor(N * share)`` rows in order are ``seed``, the rest ``merge``."""
+    numbered = ordered_row_numbers(df, order_by, "row_no")
+    total = numbered.agg(F.count(F.lit(1)).alias("__n"))
+    return (numbered.crossJoin(F.broadcast(total))
+            .withColumn(name, F.when(F.col("row_no") <= F.floor(F.col("__n") * share), "seed").otherwise("merge"))
+            .drop("__n"))
+
+
+def identity_keys(df: DataFrame, target: DataFrame | None, key: str, order_by: list[str]) -> DataFrame:
+    """Identity-style surrogate keys: the target's current maximum plus a distributed row number."""
+    numbered = ordered_row_numbers(df, order_by, "__r")
+    if target is None:
+        return numbered.withColumn(key, F.col("__r")).drop("__r")
+    top = target.agg(F.coalesce(F.max(key), F.lit(0)).alias("__max"))
+    return (numbered.crossJoin(F.broadcast(top)).withColumn(key, F.col("__max") + F.col("__r"))
+            .drop("__r", "__max"))
+
+
 def ordered_row_numbers(df: DataFrame, order_by: list[str], name: str = "row_no",
                         num_partitions: int | None = None) -> DataFrame:
     """Number rows 1..N in a global total order without a single-partition window.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import LANDING_MCC_CATEGORIES, map_codes
@@ -33,8 +33,11 @@ def typed(col: str, kind: str) -> F.Column:
 
 
 def landing_bronze(spark: SparkSession, base: str) -> DataFrame:
+    return typed_bronze(table(spark, base, "landing_txn_rows"))
+
+
+def typed_bronze(raw: DataFrame) -> DataFrame:
     """Typed bronze: date, timestamp and amount parsed; unparsable text becomes NULL."""
-    raw = table(spark, base, "landing_txn_rows")
     return raw.withColumns({
         "txn_date": typed("txn_date", "date"),
         "txn_ts": typed("txn_ts", "timestamp"),
@@ -54,8 +57,11 @@ def bronze_rules() -> list[Rule]:
 
 
 def landing_silver(spark: SparkSession, base: str) -> DataFrame:
-    """Silver landing transactions: expectations, valid types, one row per id, MCC category."""
-    bronze = apply_expectations(landing_bronze(spark, base), bronze_rules())
+    return silver_from_bronze(apply_expectations(landing_bronze(spark, base), bronze_rules()))
+
+
+def silver_from_bronze(bronze: DataFrame) -> DataFrame:
+    """Silver landing transactions: valid types, one row per id (latest file), MCC category."""
     valid = bronze.filter(F.col("txn_type").isin("DEBIT", "CREDIT"))
     latest = dedup_latest(valid, ["transaction_id"],
                           [F.desc("_file_modified"), F.desc("_file_path"), F.desc("_line_number")])
@@ -97,10 +103,21 @@ def monthly_cash_flow(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spend_velocity_flags(spark: SparkSession, base: str) -> DataFrame:
-    s = landing_silver(spark, base).filter(F.col("is_debit"))
-    w = Window.partitionBy("customer_id", "mcc_code")
-    mean = F.avg("abs_amount").over(w)
-    out = s.withColumn("__mean", mean).withColumns({
+    return flag_spend_velocity(landing_silver(spark, base))
+
+
+def flag_spend_velocity(silver: DataFrame) -> DataFrame:
+    """Each debit against the mean debit of its customer and merchant code (own row included).
+
+    The means are a grouped aggregate joined back on the key (partial
+    aggregation before the shuffle; a hot key is split by adaptive skew
+    handling) rather than a window that sorts each key's rows in one task.
+    """
+    s = silver.filter(F.col("is_debit"))
+    keys = ["customer_id", "mcc_code"]
+    means = s.groupBy(*keys).agg(F.avg("abs_amount").alias("__mean"))
+    joined = s.join(means, [s[k].eqNullSafe(means[k]) for k in keys]).drop(*[means[k] for k in keys])
+    out = joined.withColumns({
         "avg_spend_this_mcc": F.round("__mean", 2),
         "spend_ratio": F.when(F.col("__mean") == 0, F.lit(None))
         .otherwise(F.round(F.col("abs_amount") / F.col("__mean"), 1)),
