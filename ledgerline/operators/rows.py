@@ -54,11 +54,10 @@ def sample_by_key_hash(df: DataFrame, key: str, modulus: int = 100, keep: int =
 def split_ordered(df: DataFrame, order_by: list[str], share: float = 0.1,
                   name: str = "part") -> DataFrame:
     """Deterministic split: the first ``floor(N * share)`` rows in order are ``seed``, the rest ``merge``."""
-    numbered = ordered_row_numbers(df, order_by, "row_no")
-    total = numbered.agg(F.count(F.lit(1)).alias("__n"))
-    return (numbered.crossJoin(F.broadcast(total))
-            .withColumn(name, F.when(F.col("row_no") <= F.floor(F.col("__n") * share), "seed").otherwise("merge"))
-            .drop("__n"))
+    numbered = ordered_row_numbers(df, order_by, "row_no", total=True)
+    return (numbered.withColumn(name, F.when(F.col("row_no") <= F.floor(F.col("__total") * share), "seed")
+                                .otherwise("merge"))
+            .drop("__total"))
 
 
 def identity_keys(df: DataFrame, target: DataFrame | None, key: str, order_by: list[str]) -> DataFrame:
@@ -72,24 +71,33 @@ def identity_keys(df: DataFrame, target: DataFrame | None, key: str, order_by: l
 
 
 def ordered_row_numbers(df: DataFrame, order_by: list[str], name: str = "row_no",
-                        num_partitions: int | None = None) -> DataFrame:
+                        num_partitions: int | None = None, total: bool = False) -> DataFrame:
     """Number rows 1..N in a global total order without a single-partition window.
 
     Rows are range-partitioned on the order columns and sorted within each
     partition; a tiny per-partition count gives each partition its offset,
-    which is broadcast back.  Work stays spread over all partitions.
+    which is broadcast back.  Work stays spread over all partitions.  The
+    ranged rows are checkpointed once (to ``spark.checkpoint.dir``) so the
+    counts and the numbering read the very same partitions, even if a task
+    is retried on another executor.  With ``total`` the row count N is added.
     """
+    from ..session import checkpoint_root
+
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33))
+    ranged = ranged.withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)) \
+        .checkpoint(eager=True)
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    # one row per partition: a window over this tiny table is cheap
     offsets = counts.select(
         "__pid",
-        (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__off"))
+        F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)).alias("__off"),
+        F.sum("__n").over(Window.partitionBy()).alias("__total"))
     out = ranged.join(F.broadcast(offsets), "__pid")
-    return (out.withColumn(name, F.coalesce("__off", F.lit(0)) + F.col("__pos") + 1)
-            .drop("__pid", "__mid", "__pos", "__off"))
+    out = out.withColumn(name, F.coalesce("__off", F.lit(0)) + F.col("__pos") + 1)
+    drop = ["__pid", "__mid", "__pos", "__off"] + ([] if total else ["__total"])
+    return out.drop(*drop)

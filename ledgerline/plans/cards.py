@@ -9,7 +9,7 @@ from ..functions.text import clean_upper
 from ..operators.aggregates import MetricView, pivot_sum, quantiles
 from ..operators.cleanse import conform
 from ..operators.joins import anti_join, enrich, star_join
-from ..operators.rows import ordered_row_numbers, sample_by_key_hash, top_k_per_group
+from ..operators.rows import sample_by_key_hash, split_ordered, top_k_per_group
 from ..sources.tables import table
 from .silver import AS_OF, card_debits, card_latest, customers_latest
 
@@ -266,11 +266,8 @@ def scale_out_txns(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
 
 def seed_then_merge_split(spark: SparkSession, base: str) -> DataFrame:
     """Deterministic split: first tenth by (txn_ts, transaction_id) seeds, the rest merges."""
-    numbered = ordered_row_numbers(card_latest(spark, base).select("transaction_id", "txn_ts"),
-                                   ["txn_ts", "transaction_id"], "row_no")
-    total = numbered.agg(F.count(F.lit(1)).alias("__n"))
-    out = numbered.crossJoin(F.broadcast(total)).withColumn(
-        "part", F.when(F.col("row_no") <= F.floor(F.col("__n") / 10), "seed").otherwise("merge"))
+    out = split_ordered(card_latest(spark, base).select("transaction_id", "txn_ts"),
+                        ["txn_ts", "transaction_id"], 0.1)
     return conform(out, "transaction_id string, txn_ts timestamp, row_no bigint, part string")
 
 

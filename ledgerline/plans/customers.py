@@ -83,15 +83,20 @@ def guarded_customer_merge(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, base: str) -> DataFrame:
-    """Timestamp-style SCD 2 customer history over the whole change log."""
-    changes = customer_changes(spark, base).dropDuplicates()
+    """Timestamp-style SCD 2 customer history over the whole change log.
+
+    One shuffle on the key serves the exact-duplicate removal (hash
+    partitioning on customer_id already clusters equal rows) and every
+    per-customer window after it.
+    """
+    changes = customer_changes(spark, base).repartition("customer_id").dropDuplicates()
     hist = cdc.apply_scd2(changes, ["customer_id"], EVENT_ORDER, ATTRIBUTES)
     return conform(hist, STATE_COLUMNS + ", __START_AT timestamp, __END_AT timestamp")
 
 
 def customer_scd2_tracked(spark: SparkSession, base: str) -> DataFrame:
     """History where only segment, risk rating and KYC status open versions."""
-    changes = customer_changes(spark, base).dropDuplicates()
+    changes = customer_changes(spark, base).repartition("customer_id").dropDuplicates()
     hist = cdc.scd2_track_columns(changes, ["customer_id"], EVENT_ORDER, ATTRIBUTES,
                                   ["segment", "risk_rating", "kyc_status"])
     return conform(hist, "customer_id bigint, segment string, risk_rating string, kyc_status string, "
