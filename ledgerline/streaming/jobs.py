@@ -125,8 +125,10 @@ def card_bronze_append(spark: SparkSession, source: str, run_dir: StreamRun,
     The file sink's commit log and the checkpoint make a restart or replay
     append nothing twice.  Returns rows per micro-batch.
     """
+    # one writer task per ingestion date per batch: few large files rather than
+    # one small file per (task, date) pair
     stream = stream_files(spark, source, max_files=max_files, lineage=False) \
-        .withColumn("ingestion_date", F.to_date("_ingest_ts"))
+        .withColumn("ingestion_date", F.to_date("_ingest_ts")).repartition("ingestion_date")
     writer = (stream.writeStream.format("parquet").partitionBy("ingestion_date")
               .option("checkpointLocation", run_dir.path("checkpoint"))
               .option("path", run_dir.path("bronze")))
@@ -312,6 +314,32 @@ def app_event_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(run_dir.path("events"))
 
 
+# ---------------------------------------------------------------- CDC current state
+
+def merge_batch(batch: DataFrame, batch_id: int, target: VersionedTable, keys: list[str],
+                order: list[str]) -> None:
+    """One micro-batch of an SCD 1 merge: the batch's best change per key against the applied one."""
+    prev = target.read(batch.sparkSession, before=batch_id)
+    target.write(cdc.merge_run(prev, cdc.with_op(batch), keys, order), batch_id)
+
+
+def customer_merge_stream_run(spark: SparkSession, source: str, run_dir: StreamRun,
+                              max_files: int | None = None) -> list[dict]:
+    """Maintain the SCD 1 customer table from the change-log stream, out-of-order safe.
+
+    The target keeps each key's applied change and a tombstone for deletes,
+    so a change arriving after a newer one is ignored and replays change nothing.
+    """
+    from ..plans.customers import MERGE_ORDER
+
+    target = VersionedTable(run_dir.path("customers"))
+    stream = stream_files(spark, source, max_files=max_files, lineage=False)
+    q = (stream.writeStream.option("checkpointLocation", run_dir.path("checkpoint"))
+         .foreachBatch(lambda df, bid: merge_batch(df, bid, target, ["customer_id"], MERGE_ORDER))
+         .trigger(availableNow=True).start())
+    return run(q)
+
+
 # ---------------------------------------------------------------- CDC history
 
 def history_batch(batch: DataFrame, batch_id: int, log: BatchLog, history: VersionedTable, keys: list[str],

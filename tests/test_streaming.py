@@ -63,6 +63,19 @@ def test_payments_upsert_is_independent_of_batches_and_replays(spark, sf0001, tm
     assert rows(got, jobs.PAYMENT_COLUMNS) == rows(payments.payments_silver(spark, sf0001), jobs.PAYMENT_COLUMNS)
 
 
+def test_customer_merge_stream_equals_one_pass(spark, sf0001, tmp_path):
+    from ledgerline.plans import customers
+
+    staged = land(table(spark, sf0001, "customer_cdc"), str(tmp_path / "staged"), 4, "_ingest_ts")
+    landing = str(tmp_path / "landing")
+    move_in(staged[::-1], landing)          # files arrive newest first
+    run = jobs.StreamRun(str(tmp_path / "run"))
+    jobs.customer_merge_stream_run(spark, landing, run, max_files=1)
+    got = jobs.VersionedTable(run.path("customers")).read(spark).filter(~F.col("__deleted"))
+    cols = ["customer_id", "legal_name", "segment", "kyc_status", "aml_risk_score", "seq"]
+    assert rows(got, cols) == rows(customers.incremental_customer_merge(spark, sf0001), cols)
+
+
 def test_bronze_append_is_exactly_once(spark, sf0001, tmp_path):
     staged = land(table(spark, sf0001, "card_txns"), str(tmp_path / "staged"), 3, "_ingest_ts")
     landing = str(tmp_path / "landing")
