@@ -78,9 +78,9 @@ def customer360_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 def write_customer360_layers(spark: SparkSession, base: str, target: str, as_of: str = AS_OF) -> dict:
     """Write the refresh's tables under ``target``: silver, features, risk and segment KPIs."""
-    import os
+    from .refresh import write_layers
 
-    outputs = {
+    return write_layers({
         "silver_transactions": silver_transactions(spark, base),
         "silver_interactions": silver_notes(spark, base),
         "gold_customer_features": rfm_features(silver_transactions(spark, base),
@@ -88,10 +88,7 @@ def write_customer360_layers(spark: SparkSession, base: str, target: str, as_of:
                                                table(spark, base, "bank_customers"), as_of),
         "gold_churn_risk": customer360(spark, base, as_of),
         "gold_segment_kpis": segment_kpis(spark, base),
-    }
-    for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(os.path.join(target, name))
-    return {name: os.path.join(target, name) for name in outputs}
+    }, target)
 
 
 def churn_tier_share(spark: SparkSession, base: str) -> DataFrame:

@@ -61,9 +61,20 @@ def add_ingest_metadata(df: DataFrame, source: str, batch_id: int | str | None =
     return df.withColumns(cols)
 
 
-def write_table(df: DataFrame, target: str, mode: str = "overwrite", partition_by: list[str] | None = None,
+def write_table(df: DataFrame, target: str, mode: str = "error", partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> str:
-    """Write files (overwrite, append, ignore or error) optionally partitioned; returns the path."""
+    """Write files in mode append, ignore, error or overwrite, optionally partitioned; returns the path.
+
+    ``overwrite`` never deletes what is there: it writes a new version folder
+    under ``target`` (``read_current`` reads the newest complete one), so a
+    reader of the old version is never cut off and a failed write leaves the
+    previous version current.
+    """
+    if mode == "overwrite":
+        from ..streaming.tables import VersionedTable
+
+        import time
+        return VersionedTable(target).write(df, int(time.time() * 1000), partition_by)
     w = df.write.mode(mode).format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -71,6 +82,13 @@ def write_table(df: DataFrame, target: str, mode: str = "overwrite", partition_b
     return target
 
 
+def read_current(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest complete version written by ``write_table(..., mode="overwrite")``."""
+    from ..streaming.tables import VersionedTable
+
+    return VersionedTable(target).read(spark)
+
+
 def load_new_files(rows: DataFrame, target: DataFrame | None, path_col: str = "_file_path",
                    force: bool = False) -> DataFrame:
     """Rows of every file whose path the target does not hold yet (all files with ``force``).
@@ -209,7 +227,7 @@ def write_clustered(df: DataFrame, path: str, cols: list[str], num_files: int |
         order = ["__z"]
     out = out.repartitionByRange(n, *order).sortWithinPartitions(*order)
     out = out.drop("__za", "__zb", "__z")
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -99,3 +99,20 @@ def test_cleanse_stream_keeps_copies_and_maps_codes(spark, sf0001):
     raw = table(spark, sf0001, "card_txns")
     copies = raw.groupBy(*raw.columns).count().filter("count > 1").count()
     assert copies == 0 or out.groupBy(*out.columns).count().filter("count > 1").count() > 0
+
+
+def test_refresh_jobs_write_every_layer(spark, sf0001, tmp_path):
+    from ledgerline.plans import refresh
+
+    eng = refresh.engagement_refresh(spark, sf0001, str(tmp_path / "engagement"))
+    assert set(eng) == {"silver_app_events", "silver_weekly_metrics", "gold_churn_risk", "gold_intervention_queue",
+                        "gold_alert_results"}
+    assert spark.read.parquet(eng["gold_alert_results"]).count() == 2
+    pay = refresh.payments_refresh(spark, sf0001, str(tmp_path / "payments"), 1)
+    again = refresh.payments_refresh(spark, sf0001, str(tmp_path / "payments"), 2)
+    first = spark.read.parquet(pay["gold_payments_daily"])
+    second = spark.read.parquet(again["gold_payments_daily"])
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    totals = spark.read.parquet(again["validation_totals"])
+    assert totals.filter(F.col("status") != "PASS").count() == 0
+    assert spark.read.parquet(again["validation_duplicate_ids"]).count() == 0
