@@ -51,6 +51,12 @@ def sample_by_key_hash(df: DataFrame, key: str, modulus: int = 100, keep: int =
     return df.filter(md5_prefix_bucket(key, modulus) == keep)
 
 
+def sample_rows(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
+    """Seeded Bernoulli sample; repeatable for the same input partitioning (use the key-hash sample
+    when it must not depend on partitioning)."""
+    return df.sample(fraction=fraction, seed=seed)
+
+
 def split_ordered(df: DataFrame, order_by: list[str], share: float = 0.1,
                   name: str = "part") -> DataFrame:
     """Deterministic split: the first ``floor(N * share)`` rows in order are ``seed``, the rest ``merge``."""

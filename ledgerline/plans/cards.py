@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_upper
-from ..operators.aggregates import MetricView, pivot_sum, quantiles
+from ..operators.aggregates import MetricView, distinct_counts, pivot_sum, quantiles
 from ..operators.cleanse import conform
 from ..operators.joins import anti_join, enrich, star_join
 from ..operators.rows import sample_by_key_hash, split_ordered, top_k_per_group
@@ -159,13 +159,11 @@ def distinct_channel_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per customer segment, several exact distinct counts at once, some conditional."""
     cust = customers_latest(spark, base).select("customer_id", clean_upper("segment").alias("segment"))
     df = card_latest(spark, base).join(cust, "customer_id")
-    out = df.groupBy("segment").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("account_id").alias("accounts"),
-        F.count_distinct("channel").alias("channels"),
-        F.count_distinct("merchant_id").alias("merchants"),
-        F.count_distinct(F.when(F.col("channel") == "online", F.col("customer_id"))).alias("online_customers"),
-        F.count_distinct(F.when(F.col("txn_status") == "FAILED", F.col("account_id"))).alias("failed_accounts"))
+    out = distinct_counts(df, ["segment"], {
+        "customers": F.col("customer_id"), "accounts": F.col("account_id"), "channels": F.col("channel"),
+        "merchants": F.col("merchant_id"),
+        "online_customers": F.when(F.col("channel") == "online", F.col("customer_id")),
+        "failed_accounts": F.when(F.col("txn_status") == "FAILED", F.col("account_id"))})
     return conform(out, "segment string, customers bigint, accounts bigint, channels bigint, "
                         "merchants bigint, online_customers bigint, failed_accounts bigint")
 

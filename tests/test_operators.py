@@ -359,3 +359,17 @@ def test_incremental_runs_equal_one_pass_and_rerun_changes_nothing(spark, sf0001
     cols = ["customer_id", "legal_name", "segment", "seq"]
     assert sorted(merge.current(spark).select(*cols).collect()) == \
         sorted(customers.incremental_customer_merge(spark, sf0001).select(*cols).collect())
+
+
+def test_conditional_rates_and_label_fallback(spark):
+    from ledgerline.operators.aggregates import conditional_rates
+    from ledgerline.operators.ml import label_and_split
+
+    df = spark.createDataFrame([("a", 1, True), ("a", 2, False), ("b", 3, True)], "g string, id bigint, bad boolean")
+    got = {r["g"]: (r["rows"], r["bad_count"], r["bad_rate"]) for r in
+           conditional_rates(df, ["g"], {"bad": F.col("bad")}, min_count=2).collect()}
+    assert got == {"a": (2, 1, 0.5)}
+    scores = spark.createDataFrame([(i, float(i)) for i in range(100)], "id bigint, score double")
+    train, test = label_and_split(scores, F.lit(False), "id", F.col("score"))
+    labels = [r["label"] for r in train.unionByName(test).collect()]
+    assert 0 < sum(labels) < len(labels) and train.count() + test.count() == 100
