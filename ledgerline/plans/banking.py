@@ -188,6 +188,19 @@ def at_risk_portfolio(spark: SparkSession, base: str) -> DataFrame:
                         "revenue_at_risk_k double, model_probability double, brief string")
 
 
+def churn_segment_tier_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Dashboard matrix: customers per latest segment and churn tier, plus revenue at risk of the HIGH tier."""
+    risk = customer360(spark, base).join(customers_latest(spark, base).select("customer_id", "segment"),
+                                         "customer_id", "left")
+    tier = F.col("churn_risk_tier")
+    out = risk.groupBy("segment").agg(
+        F.count_if(tier == "HIGH").alias("high"), F.count_if(tier == "MEDIUM").alias("medium"),
+        F.count_if(tier == "LOW").alias("low"),
+        F.round(F.sum(F.when(tier == "HIGH", F.col("total_amount")).otherwise(F.lit(0))).cast("double") / 1000.0, 1)
+        .alias("high_revenue_at_risk_k"))
+    return conform(out, "segment string, high bigint, medium bigint, low bigint, high_revenue_at_risk_k double")
+
+
 def at_risk_dashboard(portfolio: DataFrame, risk: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Headline counts (HIGH customers, revenue at risk) and the segment x tier matrix."""
     headline = portfolio.agg(F.count(F.lit(1)).alias("high_risk_customers"),

@@ -178,13 +178,21 @@ def txn_stream_cleanse(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(run_dir.path("silver"))
 
 
-def drop_counts(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """How many rows each cleanse expectation drops (first failing rule counts)."""
+def drop_counts(rows: DataFrame) -> DataFrame:
+    """How many rows each cleanse expectation drops (the first failing rule counts); works on a stream too."""
     t = clean_upper("txn_type")
     reason = (F.when(F.col("transaction_id").isNull(), "transaction_id_present")
               .when(F.col("account_id").isNull(), "account_id_present")
               .when(~t.isin("DEBIT", "CREDIT", "REFUND", "REVERSAL") | t.isNull(), "valid_txn_type"))
-    return rows.withColumn("rule", reason).filter(F.col("rule").isNotNull()).groupBy("rule").count()
+    return (rows.withColumn("rule", reason).filter(F.col("rule").isNotNull()).groupBy("rule")
+            .agg(F.count(F.lit(1)).alias("dropped_rows")))
+
+
+def txn_cleanse_drop_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows dropped by each cleanse expectation over the whole raw card feed."""
+    from ..sources.tables import table
+
+    return drop_counts(table(spark, base, "card_txns"))
 
 
 # ---------------------------------------------------------------- card silver upsert
