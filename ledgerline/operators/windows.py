@@ -45,6 +45,8 @@ def velocity_count(df: DataFrame, key: list[str], ts: str, seconds: int, name: s
 def deviation_from_mean(df: DataFrame, keys: list[str], value: Column, mean_name: str = "group_mean",
                         name: str = "deviation") -> DataFrame:
     """Value minus its group's mean, the mean from a grouped aggregate joined back."""
+    from .joins import maybe_broadcast
+
     tmp = df.withColumn("__v", value)
     means = tmp.groupBy(*keys).agg(F.avg("__v").alias(mean_name))
-    return tmp.join(means, keys).withColumn(name, F.col("__v") - F.col(mean_name)).drop("__v")
+    return tmp.join(maybe_broadcast(means), keys).withColumn(name, F.col("__v") - F.col(mean_name)).drop("__v")

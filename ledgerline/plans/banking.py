@@ -199,11 +199,3 @@ def churn_segment_tier_matrix(spark: SparkSession, base: str) -> DataFrame:
         F.round(F.sum(F.when(tier == "HIGH", F.col("total_amount")).otherwise(F.lit(0))).cast("double") / 1000.0, 1)
         .alias("high_revenue_at_risk_k"))
     return conform(out, "segment string, high bigint, medium bigint, low bigint, high_revenue_at_risk_k double")
-
-
-def at_risk_dashboard(portfolio: DataFrame, risk: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Headline counts (HIGH customers, revenue at risk) and the segment x tier matrix."""
-    headline = portfolio.agg(F.count(F.lit(1)).alias("high_risk_customers"),
-                             F.sum("revenue_at_risk_k").alias("revenue_at_risk_k"))
-    matrix = risk.groupBy("segment").pivot("churn_risk_tier", ["HIGH", "MEDIUM", "LOW"]).count()
-    return headline, matrix

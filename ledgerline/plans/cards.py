@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_upper
+from ..operators import windows
 from ..operators.aggregates import MetricView, distinct_counts, pivot_sum, quantiles
+from ..operators.quality import collation_audit
 from ..operators.cleanse import conform
 from ..operators.joins import anti_join, enrich, star_join
 from ..operators.rows import sample_by_key_hash, split_ordered, top_k_per_group
@@ -34,9 +36,7 @@ def account_running_balance(spark: SparkSession, base: str) -> DataFrame:
     """Running balance per account over completed transactions in time order."""
     df = card_latest(spark, base).filter(
         F.col("account_id").isNotNull() & (clean_upper("txn_status") == "COMPLETED"))
-    w = (Window.partitionBy("account_id").orderBy("txn_ts", "transaction_id")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    out = df.withColumn("running_balance", F.sum("amount").over(w))
+    out = windows.running_balance(df, ["account_id"], ["txn_ts", "transaction_id"], "amount")
     return conform(out, "account_id bigint, transaction_id string, txn_ts timestamp, "
                         "amount decimal(15,2), running_balance decimal(25,2)")
 
@@ -53,11 +53,7 @@ def amount_deviation(spark: SparkSession, base: str) -> DataFrame:
     """|amount| minus the merchant's mean |amount|."""
     df = card_latest(spark, base).filter(F.col("merchant_id").isNotNull()) \
         .withColumn("abs_amount", F.abs("amount"))
-    mean = df.groupBy("merchant_id").agg(F.avg(F.col("abs_amount").cast("double")).alias("merchant_mean"))
-    # The merchant means are one row per merchant; joining them back is a
-    # shuffle of the small side only when it is known to be small.
-    out = enrich(df, mean, "merchant_id", "inner") \
-        .withColumn("deviation", F.col("abs_amount").cast("double") - F.col("merchant_mean"))
+    out = windows.deviation_from_mean(df, ["merchant_id"], F.col("abs_amount").cast("double"), "merchant_mean")
     return conform(out, "transaction_id string, merchant_id bigint, abs_amount decimal(15,2), "
                         "merchant_mean double, deviation double")
 
@@ -71,11 +67,9 @@ def amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def card_velocity_24h(spark: SparkSession, base: str) -> DataFrame:
     """Per transaction: the card's transactions in the trailing 24 hours and hour, ends inclusive."""
-    df = card_latest(spark, base).withColumn("__us", F.unix_micros("txn_ts"))
-    w = Window.partitionBy("card_number").orderBy("__us")
-    out = df.select("transaction_id", "card_number", "txn_ts",
-                    F.count(F.lit(1)).over(w.rangeBetween(-86_400_000_000, 0)).alias("txns_24h"),
-                    F.count(F.lit(1)).over(w.rangeBetween(-3_600_000_000, 0)).alias("txns_1h"))
+    df = card_latest(spark, base).select("transaction_id", "card_number", "txn_ts")
+    out = windows.velocity_count(windows.velocity_count(df, ["card_number"], "txn_ts", 86_400, "txns_24h"),
+                                 ["card_number"], "txn_ts", 3_600, "txns_1h")
     return conform(out, "transaction_id string, card_number string, txn_ts timestamp, "
                         "txns_24h bigint, txns_1h bigint")
 
@@ -203,16 +197,7 @@ def local_business_day_volume(spark: SparkSession, base: str) -> DataFrame:
 
 def merchant_name_case_audit(spark: SparkSession, base: str) -> DataFrame:
     """Statement names equal ignoring case but spelled differently, and the rows a binary join splits."""
-    names = table(spark, base, "card_txns").filter(F.col("merchant_name").isNotNull())
-    spell = names.groupBy(F.lower("merchant_name").alias("name_key"), "merchant_name") \
-        .agg(F.count(F.lit(1)).alias("__n"))
-    out = spell.groupBy("name_key").agg(F.count(F.lit(1)).alias("spellings"),
-                                         F.sum("__n").alias("row_count"))
-    # the group's most frequent spelling (byte-wise smallest on ties) keeps its rows
-    best = top_k_per_group(spell, ["name_key"], [F.desc("__n"), F.asc("merchant_name")], 1, "__r",
-                           ties=False).select("name_key", F.col("__n").alias("__best"))
-    out = out.join(best, "name_key").filter(F.col("spellings") > 1) \
-        .withColumn("rows_lost", F.col("row_count") - F.col("__best"))
+    out = collation_audit(table(spark, base, "card_txns"), "merchant_name")
     return conform(out, "name_key string, spellings bigint, row_count bigint, rows_lost bigint")
 
 
@@ -220,9 +205,7 @@ def monthly_spend_change(spark: SparkSession, base: str) -> DataFrame:
     """Each customer's monthly debit spend with the previous month present and the change."""
     monthly = card_debits(spark, base).groupBy("customer_id", _month("txn_ts").alias("month")) \
         .agg(F.sum(F.abs("amount")).alias("spend"))
-    w = Window.partitionBy("customer_id").orderBy("month")
-    out = monthly.withColumns({"prev_month": F.lag("month").over(w), "prev_spend": F.lag("spend").over(w)}) \
-        .withColumn("change", F.col("spend") - F.col("prev_spend"))
+    out = windows.period_change(monthly, ["customer_id"], "month", "spend")
     return conform(out, "customer_id bigint, month date, spend decimal(25,2), prev_month date, "
                         "prev_spend decimal(25,2), change decimal(26,2)")
 
@@ -231,8 +214,7 @@ def monthly_txn_rank(spark: SparkSession, base: str) -> DataFrame:
     """Rank by size within account and month, gaps after ties."""
     df = card_latest(spark, base).filter(F.col("account_id").isNotNull()) \
         .withColumns({"txn_month": _month("txn_ts"), "abs_amount": F.abs("amount")})
-    w = Window.partitionBy("account_id", "txn_month").orderBy(F.desc("abs_amount"))
-    out = df.withColumn("size_rank", F.rank().over(w))
+    out = windows.rank_within(df, ["account_id", "txn_month"], F.desc("abs_amount"))
     return conform(out, "account_id bigint, txn_month date, transaction_id string, "
                         "abs_amount decimal(15,2), size_rank int")
 
@@ -240,8 +222,8 @@ def monthly_txn_rank(spark: SparkSession, base: str) -> DataFrame:
 def rolling_amount_average(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """Mean |amount| of each account's last ``n`` transactions, current included."""
     df = card_latest(spark, base).filter(F.col("account_id").isNotNull())
-    w = Window.partitionBy("account_id").orderBy("txn_ts", "transaction_id").rowsBetween(-(n - 1), 0)
-    out = df.withColumn("rolling_avg_5", F.avg(F.abs("amount").cast("double")).over(w))
+    out = windows.rolling_average(df, ["account_id"], ["txn_ts", "transaction_id"], F.abs("amount").cast("double"),
+                                  n, "rolling_avg_5")
     return conform(out, "account_id bigint, transaction_id string, txn_ts timestamp, rolling_avg_5 double")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import LANDING_MCC_CATEGORIES, map_codes
 from ..operators.cleanse import conform, dedup_latest
+from ..operators.joins import join_on_derived_key
 from ..operators.quality import Rule, apply_expectations, expectation_report
 from ..sources.files import evolve_schema_report, load_new_files, rescue_malformed
 from ..sources.tables import table
@@ -131,12 +132,8 @@ def flag_spend_velocity(silver: DataFrame) -> DataFrame:
 def landing_account_match(spark: SparkSession, base: str) -> DataFrame:
     """Landing rows joined to accounts on the number inside the text account id."""
     raw = table(spark, base, "landing_txn_rows")
-    key = F.when(F.col("account_id").rlike(r"^A[0-9]+$"),
-                 F.regexp_extract("account_id", r"^A([0-9]+)$", 1).try_cast("bigint"))
-    acc = table(spark, base, "accounts").select(F.col("account_id").alias("__acc"), "account_type",
-                                                 "account_status")
-    out = raw.withColumn("account_key", key).join(acc, F.col("account_key") == F.col("__acc"), "left") \
-        .withColumn("matched", F.col("__acc").isNotNull())
+    acc = table(spark, base, "accounts").select(F.col("account_id").alias("__acc"), "account_type", "account_status")
+    out = join_on_derived_key(raw, acc, "account_id", r"A([0-9]+)", "__acc", "account_key")
     return conform(out, "_file_path string, _line_number bigint, account_id string, account_key bigint, "
                         "matched boolean, account_type string, account_status string")
 

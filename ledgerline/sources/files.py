@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,7 +73,6 @@ def write_table(df: DataFrame, target: str, mode: str = "error", partition_by: l
     if mode == "overwrite":
         from ..streaming.tables import VersionedTable
 
-        import time
         return VersionedTable(target).write(df, int(time.time() * 1000), partition_by)
     w = df.write.mode(mode).format(fmt)
     if partition_by:
@@ -236,8 +235,3 @@ def file_profile(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("bytes"))
-
-
-def ensure_dir(path: str) -> str:
-    os.makedirs(path, exist_ok=True)
-    return path
