@@ -149,6 +149,18 @@ def daily_fraud_summary(spark: SparkSession, base: str) -> DataFrame:
                         "fraud_amount decimal(25,2), fraud_rate double, top_fraud_category string")
 
 
+def fraud_by_category_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day, merchant category and channel: volume, fraud count, fraud amount and rate."""
+    df = _with_category(card_latest(spark, base), spark, base)
+    fraud = F.coalesce(F.col("reported_fraud"), F.lit(False))
+    out = df.groupBy(F.to_date("txn_ts").alias("txn_date"), "category", "channel").agg(
+        F.count(F.lit(1)).alias("txn_count"), F.count_if(fraud).alias("fraud_count"),
+        F.sum(F.when(fraud, F.abs("amount")).otherwise(F.lit(0))).alias("fraud_amount"))
+    out = out.withColumn("fraud_rate", F.col("fraud_count") / F.col("txn_count"))
+    return conform(out, "txn_date date, category string, channel string, txn_count bigint, fraud_count bigint, "
+                        "fraud_amount decimal(25,2), fraud_rate double")
+
+
 def distinct_channel_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per customer segment, several exact distinct counts at once, some conditional."""
     cust = customers_latest(spark, base).select("customer_id", clean_upper("segment").alias("segment"))
@@ -309,21 +321,43 @@ def txn_risk_score(spark: SparkSession, base: str) -> DataFrame:
                    "abs_amount decimal(15,2), risk_score int, risk_level string")
 
 
-def risk_rollup(spark: SparkSession, base: str) -> DataFrame:
-    """Scored transactions by UTC day and channel: volume, high/medium counts, rate, mean score."""
-    df = txn_risk_scored(spark, base)
+def rollup_risk(scored: DataFrame, by: list[F.Column]) -> DataFrame:
+    """Volume, HIGH and MEDIUM counts, HIGH amount and rate and mean score of scored rows at any grain."""
     lvl = F.col("risk_level")
-    out = df.groupBy(F.to_date("txn_ts").alias("txn_date"), "channel").agg(
+    out = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("abs_amount").alias("total_amount"),
         F.count_if(lvl == "HIGH").alias("high_count"),
         F.count_if(lvl == "MEDIUM").alias("medium_count"),
         F.sum(F.when(lvl == "HIGH", F.col("abs_amount")).otherwise(F.lit(0))).alias("high_risk_amount"),
         F.avg("risk_score").alias("avg_score"))
-    out = out.withColumn("high_rate", F.col("high_count") / F.col("txn_count"))
-    return conform(out, "txn_date date, channel string, txn_count bigint, total_amount decimal(25,2), "
-                        "high_count bigint, medium_count bigint, high_risk_amount decimal(25,2), "
-                        "high_rate double, avg_score double")
+    return out.withColumn("high_rate", F.col("high_count") / F.col("txn_count"))
+
+
+ROLLUP_MEASURES = ("txn_count bigint, total_amount decimal(25,2), high_count bigint, medium_count bigint, "
+                   "high_risk_amount decimal(25,2), high_rate double, avg_score double")
+
+
+def risk_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Scored transactions by UTC day and channel: volume, high/medium counts, rate, mean score."""
+    out = rollup_risk(txn_risk_scored(spark, base), [F.to_date("txn_ts").alias("txn_date"), F.col("channel")])
+    return conform(out, "txn_date date, channel string, " + ROLLUP_MEASURES)
+
+
+def risk_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Scored transactions by customer segment, customer risk tier and merchant country."""
+    scored = txn_risk_scored(spark, base)
+    seg = customers_latest(spark, base).select("customer_id", clean_upper("segment").alias("segment"))
+    countries = table(spark, base, "merchants").select("merchant_id", "merchant_country")
+    df = enrich(scored.join(seg, "customer_id", "left"), countries, "merchant_id", "left")
+    out = rollup_risk(df, [F.col("segment"), F.col("__tier").alias("risk_tier"), F.col("merchant_country")])
+    return conform(out, "segment string, risk_tier string, merchant_country string, " + ROLLUP_MEASURES)
+
+
+def risk_by_merchant(spark: SparkSession, base: str) -> DataFrame:
+    """Scored transactions per merchant (rows without a merchant form one NULL group)."""
+    out = rollup_risk(txn_risk_scored(spark, base), [F.col("merchant_id")])
+    return conform(out, "merchant_id bigint, " + ROLLUP_MEASURES)
 
 
 def txn_star_enrich(spark: SparkSession, base: str) -> DataFrame:
