@@ -36,6 +36,25 @@ def retail_sales_summary(spark: SparkSession, base: str) -> DataFrame:
                         "avg_order_value double, avg_discount_pct double")
 
 
+def retail_basket_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Per month: orders, mean basket (lines and units per order) and the share of returned lines.
+
+    Lines are aggregated per order first, so the month roll-up averages
+    baskets, not lines.
+    """
+    orders = table(spark, base, "orders").select("o_orderkey", "o_orderdate")
+    lines = table(spark, base, "lineitem").groupBy("l_orderkey").agg(
+        F.count(F.lit(1)).alias("__lines"), F.sum("l_quantity").alias("__units"),
+        F.count_if(F.col("l_returnflag") == "R").alias("__returned"))
+    df = orders.join(lines, F.col("o_orderkey") == F.col("l_orderkey"))
+    out = df.groupBy(F.trunc(F.to_date("o_orderdate"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("__lines").alias("avg_lines_per_order"),
+        F.avg("__units").alias("avg_units_per_order"),
+        (F.sum("__returned") / F.sum("__lines")).alias("return_rate"))
+    return conform(out, "month date, orders bigint, avg_lines_per_order double, avg_units_per_order double, "
+                        "return_rate double")
+
+
 def retail_daily_sales(spark: SparkSession, base: str) -> DataFrame:
     orders = table(spark, base, "orders").select("o_orderkey", "o_custkey", "o_orderdate", "o_orderpriority")
     lines = table(spark, base, "lineitem").select("l_orderkey", "l_quantity", "l_extendedprice", "l_discount")
