@@ -82,6 +82,14 @@ class StreamRun:
         return os.path.join(self.root, name)
 
 
+LOG_BUCKETS = 256
+
+
+def key_bucket(keys: list[str], buckets: int = LOG_BUCKETS) -> F.Column:
+    """A stable hash bucket of the key, used to folder a change log so a rebuild reads only touched keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 class BatchLog:
     """Append-only folders, one per micro-batch attempt; readers take the newest complete attempt per batch."""
 
@@ -90,8 +98,14 @@ class BatchLog:
     def __init__(self, root: str):
         self.root = root
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.root}/b={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+    def write(self, df: DataFrame, batch_id: int, bucket_keys: list[str] | None = None) -> None:
+        """Write one attempt; with ``bucket_keys`` rows are foldered by a hash bucket of the key."""
+        path = f"{self.root}/b={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        if bucket_keys:
+            df.withColumn("__bucket", key_bucket(bucket_keys)).write.mode("errorifexists") \
+                .partitionBy("__bucket").parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
 
     def paths(self, spark: SparkSession) -> list[str]:
         jvm = spark.sparkContext._jvm
@@ -113,7 +127,10 @@ class BatchLog:
         if not paths:
             return None
         reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(*paths)
+        # the attempt folders are named b=<batch>-<id>; reading from the log root keeps
+        # partition discovery consistent across attempts, and that name column is dropped
+        df = reader.option("basePath", self.root).parquet(*paths)
+        return df.drop("b") if "b" in df.columns else df
 
 
 # ---------------------------------------------------------------- bronze append
@@ -352,12 +369,24 @@ def customer_merge_stream_run(spark: SparkSession, source: str, run_dir: StreamR
 
 def history_batch(batch: DataFrame, batch_id: int, log: BatchLog, history: VersionedTable, keys: list[str],
                   order: list[str], values: list[str], schema) -> None:
-    """Keep the batch in the change log, then rebuild the touched keys' history from the whole log."""
+    """Keep the batch in the change log, then rebuild the touched keys' history from the kept log.
+
+    The log is foldered by key bucket; the touched buckets (at most
+    ``LOG_BUCKETS`` numbers) prune the read to the folders that can hold the
+    touched keys, so a batch does not scan the whole log.
+    """
     spark = batch.sparkSession
-    log.write(batch, batch_id)
-    changes = log.read(spark, schema).dropDuplicates()
+    if batch.isEmpty():
+        return
+    log.write(batch, batch_id, keys)
     touched = batch.select(*keys).distinct()
-    rebuilt = cdc.apply_scd2(cdc.with_op(changes.join(touched, keys, "left_semi")), keys, order, values)
+    buckets = [r[0] for r in touched.select(key_bucket(keys)).distinct().collect()]
+    kept_log = log.read(spark)
+    if kept_log is None or not buckets:
+        return
+    changes = (kept_log.filter(F.col("__bucket").isin(buckets)).drop("__bucket")
+               .join(touched, keys, "left_semi").select(*schema.fieldNames()).dropDuplicates())
+    rebuilt = cdc.apply_scd2(cdc.with_op(changes), keys, order, values)
     prev = history.read(spark, before=batch_id)
     kept = prev.join(touched, keys, "left_anti") if prev is not None else None
     new = rebuilt if kept is None else kept.unionByName(rebuilt)
