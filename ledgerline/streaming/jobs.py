@@ -249,6 +249,8 @@ def card_silver_batch(batch: DataFrame, batch_id: int, codes: DataFrame, silver:
                       quarantined: BatchLog) -> None:
     """One micro-batch: validate, quarantine every failing copy, mask, score, upsert by transaction_id."""
     spark = batch.sparkSession
+    if batch.isEmpty():
+        return
     rules, known = card_rules(codes)
     rows = batch.join(F.broadcast(known), F.col("mcc_code") == F.col("__mcc"), "left").drop("__mcc")
     valid, bad = quarantine(rows, rules)
@@ -290,6 +292,9 @@ PAYMENT_COLUMNS = ["txn_id", "account_id", "merchant_id", "event_ts", "amount",
 
 
 def payments_upsert_batch(batch: DataFrame, batch_id: int, target: VersionedTable) -> None:
+    """One micro-batch: latest row per txn_id, replacing a stored row only for a strictly later ingest."""
+    if batch.isEmpty():
+        return
     fresh = dedup_latest(batch.select(*PAYMENT_COLUMNS), ["txn_id"], [F.desc("ingest_ts")])
     prev = target.read(batch.sparkSession, before=batch_id)
     merged = fresh if prev is None else cdc.merge_upsert(prev, fresh, ["txn_id"], newer="ingest_ts")
@@ -344,6 +349,8 @@ def app_event_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
 def merge_batch(batch: DataFrame, batch_id: int, target: VersionedTable, keys: list[str],
                 order: list[str]) -> None:
     """One micro-batch of an SCD 1 merge: the batch's best change per key against the applied one."""
+    if batch.isEmpty():
+        return
     prev = target.read(batch.sparkSession, before=batch_id)
     target.write(cdc.merge_run(prev, cdc.with_op(batch), keys, order), batch_id)
 
