@@ -279,7 +279,11 @@ def card_silver_table(spark: SparkSession, base: str) -> DataFrame:
 
     run_dir = StreamRun.fresh(spark, "card_silver")
     card_stream_silver_run(spark, table_path(base, "card_txns"), table(spark, base, "merchants"), run_dir)
-    return VersionedTable(run_dir.path("silver")).read(spark)
+    out = VersionedTable(run_dir.path("silver")).read(spark)
+    if out is None:                       # nothing landed: an empty table with the silver schema
+        from ..plans.card_gold import card_silver
+        out = card_silver(spark, base).limit(0)
+    return out
 
 
 def card_stream_silver(spark: SparkSession, base: str) -> DataFrame:
@@ -316,7 +320,11 @@ def payments_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
 
     run_dir = StreamRun.fresh(spark, "payments_upsert")
     payments_stream_upsert_run(spark, table_path(base, "payments"), run_dir)
-    return VersionedTable(run_dir.path("payments_latest")).read(spark)
+    out = VersionedTable(run_dir.path("payments_latest")).read(spark)
+    if out is None:
+        from ..plans.silver import payments_latest
+        out = payments_latest(spark, base).select(*PAYMENT_COLUMNS).limit(0)
+    return out
 
 
 # ---------------------------------------------------------------- dedup within a lateness bound
@@ -420,4 +428,8 @@ def customer_history_stream(spark: SparkSession, base: str) -> DataFrame:
 
     run_dir = StreamRun.fresh(spark, "customer_history")
     customer_history_stream_run(spark, table_path(base, "customer_cdc"), run_dir)
-    return VersionedTable(run_dir.path("history")).read(spark)
+    out = VersionedTable(run_dir.path("history")).read(spark)
+    if out is None:
+        from ..plans.customers import customer_history
+        out = customer_history(spark, base).limit(0)
+    return out
