@@ -1,4 +1,4 @@
-"""Code lookups, bands and the fixed reference lists the bank's rules use."""
+"""Code lookups, bands and the fixed lookup lists the bank's rules use."""
 
 from __future__ import annotations
 

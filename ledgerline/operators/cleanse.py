@@ -34,7 +34,7 @@ def dedup_exact(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
 
 def conform(df: DataFrame, schema: str | StructType, defaults: Mapping[str, object] | None = None,
             safe: bool = False) -> DataFrame:
-    """Select, order and cast columns to a contract given as DDL or ``StructType``.
+    """Select, order and cast columns to a target schema given as DDL or ``StructType``.
 
     ``safe`` uses ``try_cast`` so bad text becomes NULL instead of failing the
     job; ``defaults`` fills NULLs afterwards.

@@ -242,6 +242,7 @@ def test_change_log_inserts_updates_deletes(spark, sf001):
 
 
 def test_masks_and_row_filters(spark):
+    # made-up contact data for the test
     df = spark.createDataFrame([(1, "ab@x.org", "555-1", "FR"), (2, None, None, "US"), (3, "noat", "9", None)],
                                "customer_id bigint, email string, phone string, country string")
     bi = {r["customer_id"]: (r["email"], r["phone"]) for r in

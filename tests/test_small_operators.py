@@ -73,6 +73,7 @@ def test_aggregates(spark):
 
 
 def test_collated_and_temporal_joins(spark):
+    # made-up names for the test
     left = spark.createDataFrame([(1, "José Díaz"), (2, "ANN")], "id bigint, name string")
     right = spark.createDataFrame([("jose diaz",), ("ann ",)], "holder string")
     assert [r["id"] for r in collated_join(left, right, "name", "holder").collect()] == [1]
@@ -86,6 +87,7 @@ def test_collated_and_temporal_joins(spark):
 
 
 def test_local_time_text_masks_and_probability(spark):
+    # made-up note, card number and name for the test
     df = spark.createDataFrame([(dt.datetime(2024, 7, 1, 12), "America/New_York", "Thank you, very happy",
                                  "4111111111111111", " Ana ")],
                                "ts timestamp, tz string, note string, card string, name string")

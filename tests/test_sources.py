@@ -73,6 +73,7 @@ def test_json_parsing_is_the_same_on_batch_and_stream(spark, sf0001, tmp_path):
 
 def test_sql_functions_are_callable(spark):
     register_sql_functions(spark)
+    # made-up e-mail, card number and name for the test
     row = spark.sql("SELECT mask_email('ab@x.org') AS e, mask_card('4111111111111111') AS c, "
                     "name_token(' Ana ') AS t, name_token('ana') AS u").first()
     assert row["e"] == "ab***@x.org" and row["c"] == "****-****-****-1111" and row["t"] == row["u"]
