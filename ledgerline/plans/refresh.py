@@ -118,6 +118,14 @@ def _replace_dates(old: DataFrame, fresh: DataFrame, bounds: DataFrame) -> DataF
     return kept.drop("lo", "hi").unionByName(fresh.select(*old.columns))
 
 
+def policy_refresh(spark: SparkSession, base: str, target: str) -> dict[str, str]:
+    """Policy chunk table (with document name and category) and the per-question top chunks and contexts."""
+    from . import policy
+
+    return write_layers({"silver_policy_chunks": policy.policy_chunks(spark, base),
+                         "gold_policy_retrieval": policy.policy_retrieval(spark, base)}, target)
+
+
 def churn_model_job(spark: SparkSession, base: str, target: str) -> dict[str, str]:
     """Train, evaluate and score the churn model; write predictions, metrics and the at-risk view."""
     from . import banking, models

@@ -116,3 +116,6 @@ def test_refresh_jobs_write_every_layer(spark, sf0001, tmp_path):
     totals = spark.read.parquet(again["validation_totals"])
     assert totals.filter(F.col("status") != "PASS").count() == 0
     assert spark.read.parquet(again["validation_duplicate_ids"]).count() == 0
+    pol = refresh.policy_refresh(spark, sf0001, str(tmp_path / "policy"))
+    chunks = spark.read.parquet(pol["silver_policy_chunks"])
+    assert {"doc_name", "doc_category", "chunk_id", "chunk_text"} <= set(chunks.columns)
