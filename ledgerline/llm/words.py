@@ -11,6 +11,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: ``[^\x20\x09-\x0D]+``: everything between white space.
 TOKENS = np.ones(256, bool)
@@ -113,7 +114,7 @@ def sliding_argmin(values: np.ndarray, size: int) -> np.ndarray:
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Whole rows again, in pieces of about ``size`` bytes of text, which bounds what numpy needs at once."""
     for batch in batches:
-        lengths = np.array(pa.compute.binary_length(batch.column(column)).fill_null(0), np.int64) + 64
+        lengths = np.array(pc.binary_length(batch.column(column)).fill_null(0), np.int64) + 64
         piece = np.cumsum(lengths) // size
         cuts = [0, *np.flatnonzero(np.diff(piece)) + 1, batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
