@@ -16,38 +16,47 @@ from ..sources.tables import table
 UNKNOWN = "und"
 #: Bytes that the network reads at a time; longer texts are read piece by piece to their end.
 PIECE = 256
-LANES = 2048
+LANES = 4096
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    np.negative(x, out=x)
-    np.exp(np.minimum(x, 30, out=x), out=x)
-    x += 1
-    return np.reciprocal(x, out=x)
+def _sigmoid(negated: np.ndarray) -> None:
+    """In place: 1 / (1 + exp(x)) for each x."""
+    np.exp(negated, out=negated)
+    negated += 1
+    np.reciprocal(negated, out=negated)
 
 
 def _read(given: np.ndarray, back: np.ndarray, texts: np.ndarray, trace: list | None = None) -> np.ndarray:
     """Gated recurrent states (steps, units, texts) over ``texts`` (steps, texts).
 
     ``given`` (3 x units, 256) is what each byte adds to the update gate, reset gate and
-    candidate; ``back`` (3 x units, units) is what the last state adds.
+    candidate; ``back`` (3 x units, units) is what the last state adds. ``trace`` gets each
+    step's values for backpropagation.
     """
-    n = back.shape[1]
-    states, state = np.empty((len(texts), n, texts.shape[1]), given.dtype), np.zeros((n, texts.shape[1]), given.dtype)
-    for t, letters in enumerate(texts):
-        inward, own = given[:, letters], back @ state
-        inward[:2 * n] += own[:2 * n]
-        gates = _sigmoid(inward[:2 * n])
-        update, reset = gates[:n], gates[n:]
-        new = inward[2 * n:]
-        new += reset * own[2 * n:]
-        new *= 2
-        new = _sigmoid(new)  # tanh(x) = 2 sigmoid(2x) - 1
-        new *= 2
-        new -= 1
-        if trace is not None:
-            trace.append((state, update, reset, new, own[2 * n:]))
-        state = np.add(new, update * (state - new), out=states[t])
+    n, lanes = back.shape[1], texts.shape[1]
+    signs = np.repeat([-1, -1, -2], n).astype(given.dtype)[:, None]  # tanh(x) = 2 sigmoid(2x) - 1
+    given, back = given * signs, back * signs
+    states, state = np.empty((len(texts), n, lanes), given.dtype), np.zeros((n, lanes), given.dtype)
+    inward, own = np.empty((2, 3 * n, lanes), given.dtype)
+    with np.errstate(over="ignore"):
+        for t, letters in enumerate(texts.astype(np.intp)):
+            if trace is not None:
+                inward, own = np.empty((2, 3 * n, lanes), given.dtype)
+            np.take(given, letters, axis=1, out=inward, mode="clip")
+            np.matmul(back, state, out=own)
+            gates, new, own_new = inward[:2 * n], inward[2 * n:], own[2 * n:]
+            gates += own[:2 * n]
+            _sigmoid(gates)
+            new += np.multiply(gates[n:], own_new, out=own[:n])
+            _sigmoid(new)
+            new *= 2
+            new -= 1
+            if trace is not None:
+                trace.append((state, gates[:n], gates[n:], new, own_new / -2))
+            after = np.subtract(state, new, out=states[t])
+            after *= gates[:n]
+            after += new
+            state = after
     return states
 
 
@@ -75,7 +84,13 @@ class LanguageNetwork:
         w = self.weights
         right, left = _read(w["given_right"], w["back_right"], texts), _read(w["given_left"], w["back_left"], texts[::-1])[::-1]
         n = right.shape[1]
-        return _softmax(w["out"][:, :n] @ right + w["out"][:, n:] @ left + w["bias"], 1)
+        found = np.ascontiguousarray(w["out"][:, :n]) @ right
+        found += np.ascontiguousarray(w["out"][:, n:]) @ left
+        found += w["bias"]
+        found -= found.max(1, keepdims=True)
+        np.exp(found, out=found)
+        found /= found.sum(1, keepdims=True)
+        return found
 
     def gradients(self, texts: np.ndarray, language: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean cross-entropy over all bytes, and its gradient by backpropagation through time."""

@@ -73,45 +73,53 @@ def remove_repeats(docs: DataFrame, size: int = 50, keep_spacing: bool = True, i
                    text_col: str = "text", bits: int = 27) -> DataFrame:
     """Cut each word that is in a window of ``size`` words which also starts in a document with a smaller id.
 
-    Returns one row for each row of ``docs``: ``id_col``, ``n_words``, ``n_removed`` and
-    ``kept_text``, where the kept words have the white space that followed them, or one
-    space between them without ``keep_spacing``. Repeats within one document stay.
-    Null and blank texts have no words; null becomes an empty text. A document without an
-    id is compared with none and stays whole. Rows that repeat an id lose the same places.
+    Returns ``docs`` with what is left of each text and two more columns, ``n_words`` (before)
+    and ``n_removed``; columns of these names are replaced. Kept words have the white
+    space that followed them, or one space between them without ``keep_spacing``.
+
+    Repeats within one document stay. Null texts stay null and, like blank ones, have no
+    words. A document without an id is compared with none and stays whole. Rows that
+    repeat an id lose the same places.
     """
     checkpoint_root(docs.sparkSession)
+    docs = docs.drop("n_words", "n_removed")
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    at, own_id = docs.columns.index(text_col), names[docs.columns.index(id_col)]
     cuts = repeated_windows(docs, size, id_col, text_col, bits)
     # a document's places are bounded by its own length
-    cuts = cuts.groupBy("id").agg(F.collect_set("start").alias("starts")).withColumnRenamed("id", "cut_id")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    joined = texts.join(cuts, F.col("id") == F.col("cut_id"), "left").select("id", "text", "starts")
+    cuts = cuts.groupBy("id").agg(F.collect_set("start").alias("starts"))
+    joined = docs.toDF(*names).join(cuts, F.col(own_id) == F.col("id"), "left").select(*names, "starts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words = Words(batch.column("text"), TOKENS)
+        for batch in slices(batches, names[at]):
+            words = Words(batch.column(at), TOKENS)
             total, removed, kept = words.counts(), [], []
-            for i, (text, starts) in enumerate(zip(batch.column("text"), batch.column("starts"))):
-                body, gone = (text.as_py() or "").encode(), 0
-                if starts.is_valid:
-                    starts = np.array(starts.values)
-                    starts = starts[starts + size <= total[i]]
-                    cover = np.cumsum(np.bincount(starts, minlength=total[i] + 1) - np.bincount(starts + size, minlength=total[i] + 1))[:-1] > 0
-                    gone, at = int(cover.sum()), words.start[words.first[i]:words.first[i + 1]]
-                    if gone:
-                        at = at - at[0] + len(body) - len(body.lstrip(b" \t\n\r\x0b\x0c"))
-                        spans = np.diff(np.concatenate([[0], at[1:], [len(body)]]))
-                        body = np.frombuffer(body, np.uint8)[np.repeat(~cover, spans)].tobytes()
+            for i, (text, starts) in enumerate(zip(batch.column(at), batch.column("starts"))):
+                gone, text = 0, text.as_py()
+                if starts.is_valid and text:
+                    body, places = text.encode(), np.array(starts.values)
+                    places = places[places + size <= total[i]]
+                    change = np.bincount(places, minlength=total[i] + 1) - np.bincount(places + size, minlength=total[i] + 1)
+                    cover = np.cumsum(change)[:-1] > 0
+                    gone = int(cover.sum())
+                    if gone:  # a word goes with the white space behind it
+                        begin = words.start[words.first[i]:words.first[i + 1]] - words.offsets[i]
+                        begin[0] = 0 if cover[0] else begin[0]
+                        kept_bytes = np.ones(len(body), bool)
+                        kept_bytes[begin[0]:] = np.repeat(~cover, np.diff(np.append(begin, len(body))))
+                        text = np.frombuffer(body, np.uint8)[kept_bytes].tobytes().decode()
                 removed.append(gone)
-                kept.append((body if keep_spacing else b" ".join(body.split())).decode())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(total.astype(np.int64)), pa.array(removed, pa.int64()),
-                                              pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept_text"])
+                kept.append(text if keep_spacing or text is None else b" ".join(text.encode().split()).decode())
+            columns = [*batch.columns[:-1], pa.array(total.astype(np.int64)), pa.array(removed, pa.int64())]
+            columns[at] = pa.array(kept, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, [*names, "n_words", "n_removed"])
 
-    schema = StructType([texts.schema["id"], StructField("n_words", LongType()), StructField("n_removed", LongType()),
-                         StructField("kept_text", StringType())])
-    return joined.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+    fields = [StructField(n, StringType() if i == at else f.dataType) for i, (n, f) in enumerate(zip(names, docs.schema))]
+    schema = StructType([*fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
+    return joined.mapInArrow(cut, schema).toDF(*docs.columns, "n_words", "n_removed")
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier document has."""
-    found = remove_repeats(table(spark, sf_dir, "documents"), size=50, keep_spacing=False)
-    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    found = remove_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"), size=50, keep_spacing=False)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

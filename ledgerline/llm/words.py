@@ -52,7 +52,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of a few texts: ``start`` and ``end`` in ``data``; text ``i`` has words ``first[i]:first[i + 1]``."""
+    """The words of a few texts: ``start`` and ``end`` in ``data``; text ``i`` has words ``first[i]:first[i + 1]``.
+
+    ``raw`` is ``data`` before lower-casing, and ``offsets`` says where each text begins and ends in it.
+    """
 
     def __init__(self, texts: pa.Array, word_bytes: np.ndarray, lower: bool = False):
         texts = pa.chunked_array([texts]).combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
@@ -61,6 +64,7 @@ class Words:
         body = texts.buffers()[2]
         raw = np.frombuffer(body, np.uint8)[offsets[0]:offsets[-1]] if body else np.zeros(0, np.uint8)
         offsets = offsets - offsets[0]
+        self.raw, self.offsets = raw, offsets
         self.data = LOWER[raw] if lower else raw
         inside = np.zeros(len(raw) + 1, bool)
         inside[:-1] = word_bytes[self.data]
@@ -86,9 +90,10 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
-    def hashes(self, base: int = BASES[0]) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return _range_hash(self.data.astype(np.uint64) + np.uint64(1), self.start, self.end, base)
+    def hashes(self, base: int = BASES[0], spelling: np.ndarray | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, with each byte replaced by its entry in ``spelling`` if that is given."""
+        data = self.data if spelling is None else spelling[self.data]
+        return _range_hash(data.astype(np.uint64) + np.uint64(1), self.start, self.end, base)
 
     def windows(self, size: int) -> np.ndarray:
         """First words of all runs of ``size`` words that lie in one text."""

@@ -38,15 +38,17 @@ def test_repeats(spark, size):
         rows.append((rng.randrange(10 ** 6), rng.choice(["", " ", "\n"]) + rng.choice([" ", "\t\n", "  "]).join(w for p in parts for w in p)))
     rows += [(None, rows[3][1]), (None, None), (7, None), (8, ""), (9, " \n"), rows[5]]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, starts string, id int").repartition(3)
-    got = [tuple(r) for r in remove_repeats(docs, size, keep_spacing=False, bits=16).collect()]
+    cut = remove_repeats(docs, size, keep_spacing=False, bits=16)
+    assert cut.columns == [*docs.columns, "n_words", "n_removed"]
+    got = [(r.doc_id, r.n_words, r.n_removed, r.text or "") for r in cut.collect()]
     assert sorted(got, key=str) == plain_repeats(rows, size)
     assert remove_repeats(docs.limit(0), size, bits=16).count() == 0
 
 
 def test_spacing_is_kept(spark):
-    rows = [(1, "p q r s"), (2, " one\n\ttwo  p q r s three\n"), (3, " as it\nis ")]
-    got = {r.doc_id: r.kept_text for r in remove_repeats(spark.createDataFrame(rows, "doc_id int, text string"), 4, bits=16).collect()}
-    assert got == {1: "p q r s", 2: " one\n\ttwo  three\n", 3: " as it\nis "}
+    rows = [(1, "p q r s"), (2, " one\n\ttwo  p q r s three\n"), (3, " as it\nis "), (4, " p q r s\nt"), (5, None)]
+    got = {r.doc_id: r.text for r in remove_repeats(spark.createDataFrame(rows, "doc_id int, text string"), 4, bits=16).collect()}
+    assert got == {1: "p q r s", 2: " one\n\ttwo  three\n", 3: " as it\nis ", 4: "t", 5: None}
 
 
 def test_words_of_a_batch():
