@@ -17,7 +17,7 @@ def hash_bitmap(rows: DataFrame, column: str, bits: int = 24) -> np.ndarray:
     parts = (rows.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
              .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bytes")))
     found = np.zeros(1 << (bits - 3), np.uint8)
-    for bucket, part in parts.toLocalIterator():
+    for bucket, part in parts.collect():
         at = (bucket - 1) * len(part)
         found[at:at + len(part)] = np.frombuffer(part, np.uint8)[:len(found) - at]
     return found
