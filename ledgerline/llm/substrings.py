@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..session import checkpoint_root
 from ..sources.tables import table
@@ -32,7 +32,7 @@ def repeated_windows(docs: DataFrame, size: int = 50, id_col: str = "doc_id", te
     with the smallest hash, so equal windows choose alike and neighbours mostly share one:
     about one word in 13 starts a chosen half of 25 words. Halves found in one document
     only can't be part of a repeated window. Windows around the others are extended
-    to the full length and compared by 128 bits of hash. Longer repeats need no further
+    to the full length and compared by 96 bits of hash. Longer repeats need no further
     doubling, since each of their words is in a repeated window of this length.
 
     Which halves repeat is told to the readers of the texts by a bitmap of ``2 ** bits``
@@ -60,11 +60,12 @@ def repeated_windows(docs: DataFrame, size: int = 50, id_col: str = "doc_id", te
             start = start[in_bitmap(known.value, half[place])]
             text = words.text[start]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(text)), pa.array((start - words.first[text]).astype(np.int64)),
-                 *(pa.array(window_hashes(hashes, start, size, b).view(np.int64)) for b in BASES)], ["id", "start", "a", "b"])
+                [batch.column("id").take(pa.array(text)), pa.array((start - words.first[text]).astype(np.int32)),
+                 pa.array(window_hashes(hashes, start, size, BASES[0]).view(np.int64)),
+                 pa.array(window_hashes(hashes, start, size, BASES[1]).astype(np.uint32).view(np.int32))], ["id", "start", "a", "b"])
 
-    longs = [StructField(c, LongType()) for c in ("start", "a", "b")]
-    windows = texts.mapInArrow(extended, StructType([texts.schema["id"], *longs]))
+    fields = [StructField("start", IntegerType()), StructField("a", LongType()), StructField("b", IntegerType())]
+    windows = texts.mapInArrow(extended, StructType([texts.schema["id"], *fields]))
     owners = windows.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     return windows.join(owners.select("a", "b", "first"), ["a", "b"]).filter("first < id").select("id", "start")
 
