@@ -73,7 +73,7 @@ def generate_table(spark: SparkSession, n: int, columns: list[ColumnSpec],
             end = F.unix_seconds(F.to_timestamp(F.lit(spec.end)))
             c = F.timestamp_seconds(start + F.floor(u * (end - start)))
         elif spec.kind == "fk":
-            c = F.pmod(F.floor(u * F.lit(1 << 30)).cast("bigint"), F.lit(spec.modulus))
+            c = F.floor(u * F.lit(spec.modulus)).cast("bigint")
         else:
             c = F.lit(spec.value)
         cols.append(c.alias(spec.name))

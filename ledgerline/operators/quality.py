@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .rows import top_k
+
 
 @dataclass
 class Rule:
@@ -236,6 +238,16 @@ def key_skew(df: DataFrame, key: str) -> DataFrame:
         (F.max("__n") / F.sum("__n")).alias("top_share"))
 
 
+def hot_keys(df: DataFrame, key: str, top_n: int = 20) -> DataFrame:
+    """The ``top_n`` most frequent values of ``key``, NULL included, with their share of rows and ratio to the mean."""
+    counts = df.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("row_count"))
+    whole = counts.agg(F.sum("row_count").alias("__rows"), F.avg("row_count").alias("__mean"))
+    top = top_k(counts, [F.desc("row_count"), F.asc_nulls_first("key_value")], top_n)
+    return top.crossJoin(F.broadcast(whole)).select(
+        "rank", "key_value", "row_count", (F.col("row_count") / F.col("__rows")).alias("row_share"),
+        (F.col("row_count") / F.col("__mean")).alias("ratio_to_mean"))
+
+
 def partition_skew(df: DataFrame) -> DataFrame:
     """Rows per physical partition, empty partitions included, with a summary on every row.
 

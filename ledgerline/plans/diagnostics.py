@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_upper
 from ..operators.cleanse import conform
-from ..operators.quality import Rule, duplicate_keys, expectation_report, key_skew, null_profile, orphan_keys
+from ..operators.quality import Rule, duplicate_keys, expectation_report, hot_keys, key_skew, null_profile, orphan_keys
 from ..operators.quality import partition_skew as partition_rows
 from ..operators.quality import profile
+from ..operators.rows import union_all
 from ..sources.files import write_clustered
 from ..sources.tables import table
 
@@ -91,3 +92,10 @@ def cluster_card_files(spark: SparkSession, base: str, target: str | None = None
     out = spark.read.parquet(path)
     return conform(out, "transaction_id string, account_id bigint, txn_ts timestamp, amount decimal(15,2), "
                         "_ingest_ts timestamp, _source_file string")
+
+
+def hot_key_report(spark: SparkSession, base: str, top_n: int = 20) -> DataFrame:
+    """The most frequent values of each join key of the card and payment feeds, which may overload one task."""
+    keys = {"card_txns": ["account_id", "customer_id", "merchant_id"], "payments": ["account_id", "merchant_id"]}
+    return union_all([hot_keys(table(spark, base, name), key, top_n).select(F.lit(f"{name}.{key}").alias("key_column"), "*")
+                      for name, columns in keys.items() for key in columns])

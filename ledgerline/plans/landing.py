@@ -113,17 +113,19 @@ def flag_spend_velocity(silver: DataFrame) -> DataFrame:
     The means are a grouped aggregate joined back on the key (partial
     aggregation before the shuffle; a hot key is split by adaptive skew
     handling) rather than a window that sorts each key's rows in one task.
+    Flags compare exact sums, since a decimal mean is rounded.
     """
     s = silver.filter(F.col("is_debit"))
     keys = ["customer_id", "mcc_code"]
-    means = s.groupBy(*keys).agg(F.avg("abs_amount").alias("__mean"))
+    means = s.groupBy(*keys).agg(F.avg("abs_amount").alias("__mean"), F.sum("abs_amount").alias("__sum"),
+                                 F.count("abs_amount").cast("decimal(18,0)").alias("__n"))
     joined = s.join(means, [s[k].eqNullSafe(means[k]) for k in keys]).drop(*[means[k] for k in keys])
     out = joined.withColumns({
         "avg_spend_this_mcc": F.round("__mean", 2),
         "spend_ratio": F.when(F.col("__mean") == 0, F.lit(None))
         .otherwise(F.round(F.col("abs_amount") / F.col("__mean"), 1)),
-        "velocity_flag": F.when(F.col("abs_amount") > 3 * F.col("__mean"), "HIGH")
-        .when(F.col("abs_amount") > 2 * F.col("__mean"), "MEDIUM").otherwise("NORMAL")})
+        "velocity_flag": F.when(F.col("abs_amount") * F.col("__n") > 3 * F.col("__sum"), "HIGH")
+        .when(F.col("abs_amount") * F.col("__n") > 2 * F.col("__sum"), "MEDIUM").otherwise("NORMAL")})
     return conform(out, "transaction_id string, customer_id string, account_id string, mcc_code string, "
                         "abs_amount decimal(15,2), avg_spend_this_mcc decimal(19,2), spend_ratio decimal(10,1), "
                         "velocity_flag string")

@@ -50,14 +50,6 @@ def payments_daily(silver: DataFrame) -> DataFrame:
     return out.withColumn("decline_rate", F.round(F.col("declined_count") / F.col("txn_count"), 4))
 
 
-def replace_window(target: DataFrame, fresh: DataFrame, date_col: str, lo: F.Column, hi: F.Column) -> DataFrame:
-    """Idempotent rebuild of a date window: target rows outside [lo, hi] stay, fresh rows replace the rest."""
-    bounds = fresh.sparkSession.range(1).select(lo.alias("__lo"), hi.alias("__hi"))
-    kept = target.crossJoin(F.broadcast(bounds)).filter(
-        (F.col(date_col) < F.col("__lo")) | (F.col(date_col) > F.col("__hi"))).drop("__lo", "__hi")
-    return kept.unionByName(fresh.select(*target.columns))
-
-
 def payments_silver(spark: SparkSession, base: str) -> DataFrame:
     return conform(payments_latest(spark, base), SILVER_COLUMNS)
 

@@ -9,6 +9,7 @@ refresh reads the previous version and writes the next one.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +79,9 @@ def payments_refresh(spark: SparkSession, base: str, target: str, run_no: int) -
 
     Bronze is read through the constraint guard, so one bad row stops the run
     before anything is written.  Silver replaces a row only for a strictly
-    later ingest.  Gold rows for dates between the new silver's minimum and
-    maximum date are replaced; other dates stay.  Validation rows (layer
+    later ingest.  Gold is aggregated from the merged silver for all dates from
+    the first to the last that this load touches, including the old dates of
+    rows it changes; other dates stay.  Validation rows (layer
     counts, duplicate ids, gold-versus-silver totals) are written too.
     """
     from ..operators.cleanse import dedup_latest
@@ -94,10 +96,13 @@ def payments_refresh(spark: SparkSession, base: str, target: str, run_no: int) -
                                                          newer="ingest_ts")
     silver_path = silver_t.write(silver, run_no)
     silver = spark.read.parquet(silver_path)
-    daily = payments.payments_daily(fresh)
     old_gold = gold_t.read(spark)
-    bounds = fresh.agg(F.to_date(F.min("event_ts")).alias("lo"), F.to_date(F.max("event_ts")).alias("hi"))
-    gold = daily if old_gold is None else _replace_dates(old_gold, daily, bounds)
+    if prev is None or old_gold is None:
+        gold = payments.payments_daily(silver)
+    else:
+        touched = fresh.select("event_ts").unionByName(prev.join(fresh, "txn_id", "left_semi").select("event_ts"))
+        lo, hi = touched.agg(F.to_date(F.min("event_ts")), F.to_date(F.max("event_ts"))).first()
+        gold = _replace_dates(old_gold, silver, lo, hi)
     gold_path = gold_t.write(gold, run_no)
     gold = spark.read.parquet(gold_path)
     checks = {
@@ -113,9 +118,15 @@ def payments_refresh(spark: SparkSession, base: str, target: str, run_no: int) -
     return paths
 
 
-def _replace_dates(old: DataFrame, fresh: DataFrame, bounds: DataFrame) -> DataFrame:
-    kept = old.crossJoin(F.broadcast(bounds)).filter((F.col("event_date") < F.col("lo")) | (F.col("event_date") > F.col("hi")))
-    return kept.drop("lo", "hi").unionByName(fresh.select(*old.columns))
+def _replace_dates(old: DataFrame, silver: DataFrame, lo: date | None, hi: date | None) -> DataFrame:
+    """Gold with the dates from ``lo`` to ``hi`` aggregated anew; both are None after an empty load."""
+    from . import payments
+
+    if lo is None:
+        return old
+    window = silver.filter(F.to_date("event_ts").between(F.lit(lo), F.lit(hi)))
+    kept = old.filter(~F.col("event_date").between(F.lit(lo), F.lit(hi)))
+    return kept.unionByName(payments.payments_daily(window).select(*old.columns))
 
 
 def policy_refresh(spark: SparkSession, base: str, target: str) -> dict[str, str]:

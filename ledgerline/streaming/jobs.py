@@ -38,10 +38,15 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+#: Batches whose row counts a run can report; Spark itself keeps 100.
+PROGRESS_KEPT = 100_000
+
+
 def stream_files(spark: SparkSession, path: str, fmt: str = "parquet", schema=None,
                  max_files: int | None = None, lineage: bool = True) -> DataFrame:
     """Pick up each new file under ``path`` once; optionally add file lineage columns."""
     use_utc(spark)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(PROGRESS_KEPT))
     if schema is None:
         schema = spark.read.format(fmt).load(path).schema
     reader = spark.readStream.format(fmt).schema(schema)
@@ -136,16 +141,17 @@ class BatchLog:
 # ---------------------------------------------------------------- bronze append
 
 def card_bronze_append(spark: SparkSession, source: str, run_dir: StreamRun,
-                       interval: str | None = None, max_files: int | None = None) -> list[dict]:
+                       interval: str | None = None, max_files: int | None = None, writers: int = 8) -> list[dict]:
     """Append landed card files into a bronze table partitioned by UTC ingest date, exactly once.
 
     The file sink's commit log and the checkpoint make a restart or replay
     append nothing twice.  Returns rows per micro-batch.
     """
-    # one writer task per ingestion date per batch: few large files rather than
-    # one small file per (task, date) pair
+    # up to ``writers`` tasks for each ingestion date and batch: few large files rather than
+    # one small file per (task, date) pair, and no day in a single task
     stream = stream_files(spark, source, max_files=max_files, lineage=False) \
-        .withColumn("ingestion_date", F.to_date("_ingest_ts")).repartition("ingestion_date")
+        .withColumn("ingestion_date", F.to_date("_ingest_ts"))\
+        .repartition("ingestion_date", F.pmod(F.xxhash64("transaction_id"), F.lit(writers)))
     writer = (stream.writeStream.format("parquet").partitionBy("ingestion_date")
               .option("checkpointLocation", run_dir.path("checkpoint"))
               .option("path", run_dir.path("bronze")))
@@ -330,14 +336,18 @@ def payments_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- dedup within a lateness bound
 
 def dedup_stream(stream: DataFrame, key: str, ts: str, delay: str = "10 minutes") -> DataFrame:
-    """Drop re-sent events within ``delay`` of the first copy; state older than the bound is evicted."""
+    """Drop re-sent events within ``delay`` of the first copy; state older than the bound is evicted.
+
+    ``ts`` is the time of arrival: an event may happen long before it arrives, and
+    only a copy may be dropped, not a late event.
+    """
     return stream.filter(F.col(key).isNotNull()).withWatermark(ts, delay).dropDuplicatesWithinWatermark([key])
 
 
 def app_event_stream_dedup_run(spark: SparkSession, source: str, run_dir: StreamRun,
                                max_files: int | None = None) -> list[dict]:
     stream = stream_files(spark, source, max_files=max_files, lineage=False)
-    out = dedup_stream(stream, "event_id", "event_ts").select("event_id", "user_id", "event_type", "event_ts",
+    out = dedup_stream(stream, "event_id", "ingest_ts").select("event_id", "user_id", "event_type", "event_ts",
                                                               "ingest_ts")
     q = (out.writeStream.format("parquet").option("checkpointLocation", run_dir.path("checkpoint"))
          .option("path", run_dir.path("events")).trigger(availableNow=True).start())
