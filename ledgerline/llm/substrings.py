@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,9 @@ from ..sources.tables import table
 from .bitmaps import hash_bitmap, in_bitmap
 from .words import BASES, TOKENS, Words, slices, sliding_argmin, window_hashes
 
+#: A window with more than one in SPREAD of all repeated places is split, so fewer than SPREAD windows are.
+SPREAD = 1000
+
 
 def _half_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, starts of windows of ``size``, and for each the place and hash of the half window that stands for it."""
@@ -37,6 +41,7 @@ def repeated_windows(docs: DataFrame, size: int = 50, id_col: str = "doc_id", te
 
     Which halves repeat is told to the readers of the texts by a bitmap of ``2 ** bits``
     bits. With more repeated halves than bits more windows are compared, to the same result.
+    Places of a window that very many documents share are compared in several tasks.
     """
     spark = docs.sparkSession
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -66,8 +71,16 @@ def repeated_windows(docs: DataFrame, size: int = 50, id_col: str = "doc_id", te
 
     fields = [StructField("start", IntegerType()), StructField("a", LongType()), StructField("b", IntegerType())]
     windows = texts.mapInArrow(extended, StructType([texts.schema["id"], *fields]))
-    owners = windows.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    return windows.join(owners.select("a", "b", "first"), ["a", "b"]).filter("first < id").select("id", "start")
+    path = f"{checkpoint_root(spark).rstrip('/')}/windows-{uuid.uuid4().hex}"
+    windows.groupBy("a", "b").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").write.parquet(path)
+    owners = spark.read.parquet(path)
+    total = owners.agg(F.sum("n")).first()[0] or 1
+    parts = F.ceil(F.col("n") * SPREAD / total).cast("int")
+    split = owners.select("a", "b", parts.alias("parts")).filter("parts > 1")
+    part = F.coalesce(F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.lit(0))
+    windows = windows.join(F.broadcast(split), ["a", "b"], "left").select("id", "start", "a", "b", part.alias("part"))
+    owners = owners.select("a", "b", "first", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    return windows.join(owners, ["a", "b", "part"]).filter("first < id").select("id", "start")
 
 
 def remove_repeats(docs: DataFrame, size: int = 50, keep_spacing: bool = True, id_col: str = "doc_id",
