@@ -16,6 +16,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..sources.tables import table
 
 SPACE = "▁"
+#: How many sketches one task merges at most, for tables of up to FAN_IN ** 4 partitions.
+FAN_IN = 32
 #: A word with the spaces before it. No piece of the vocabulary has a space after another character,
 #: or a line end, so pieces never cross these borders.
 PRE_TOKEN = f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
@@ -58,11 +60,16 @@ class _Lengths(dict):
 def frequent_words(docs: DataFrame, text_col: str = "text", most: int = 50_000) -> list[str]:
     """About the ``most`` most frequent pre-tokens of all documents, by a mergeable sketch.
 
-    Each task keeps a sketch of bounded size, so no pre-token is shuffled.
+    Each task keeps a sketch of bounded size, so no pre-token is shuffled. Sketches are
+    merged in a tree, so no task reads those of all partitions.
     """
-    words = docs.select(F.explode(pre_tokens(F.col(text_col).cast("string"))).alias("word"))
-    found = words.agg(F.expr(f"approx_top_k(word, {most}, {4 * most})").alias("top")).first()
-    return [r["item"] for r in found["top"] or () if len(r["item"]) < 100]
+    words = docs.select(F.spark_partition_id().alias("part"), F.explode(pre_tokens(F.col(text_col).cast("string"))).alias("word"))
+    group = F.floor(F.col("part") / FAN_IN).alias("part")
+    sketches = words.groupBy(group).agg(F.expr(f"approx_top_k_accumulate(word, {4 * most})").alias("sketch"))
+    for key in (group, group, F.lit(0).alias("part")):
+        sketches = sketches.groupBy(key).agg(F.expr(f"approx_top_k_combine(sketch, {4 * most})").alias("sketch"))
+    found = sketches.select(F.expr(f"approx_top_k_estimate(sketch, {most})").alias("top")).first()
+    return [r["item"] for r in found["top"] if len(r["item"]) < 100] if found else []
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",

@@ -30,6 +30,12 @@ def test_counts_and_odd_rows(spark):
 def test_frequent_words(spark):
     docs = spark.createDataFrame([("a b a\nc",), ("a b",), (None,)], "text string")
     assert set(frequent_words(docs, most=2)) <= {"▁a", "▁b"}
+    assert frequent_words(docs.filter("text is null")) == []
+
+
+def test_frequent_words_of_many_partitions(spark):
+    docs = spark.range(0, 400, 1, 70).selectExpr("concat('the of w', id) as text")
+    assert set(frequent_words(docs, most=2)) == {"▁the", "▁of"}
 
 
 def test_cache_is_bounded():
