@@ -166,11 +166,16 @@ def train_network(labelled: DataFrame, each: int = 400, id_col: str = "doc_id",
     """A network fitted to at most ``each`` documents of every language, chosen by a hash of the id.
 
     Documents without a language or a letter are left out; None if there are no others.
-    The choice ranks ids, and only the chosen texts come to the driver.
+    The choice ranks ids, but only those with hashes low enough to be chosen from as many
+    documents as the language has. Only the chosen texts come to the driver.
     """
     rows = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+    ids = rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+    # one row for each output of the network
+    sizes = F.broadcast(ids.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    low = F.xxhash64("id") / 2.0 ** 64 + 0.5 <= 4 * each / F.col("n")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).withColumn("place", F.row_number().over(order))
+    chosen = (ids.join(sizes, "lang").filter(low).withColumn("place", F.row_number().over(order))
               .filter(F.col("place") <= each).select(F.col("id").alias("chosen")))
     sample = (rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
               .join(F.broadcast(chosen), F.col("id") == F.col("chosen")).select("id", "lang", "text").toPandas().sort_values(["id", "lang", "text"]))
