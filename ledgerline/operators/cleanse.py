@@ -99,3 +99,8 @@ def derive_columns(df: DataFrame, generated: Mapping[str, Column]) -> DataFrame:
 def local_time(ts: str | Column, tz: str | Column) -> Column:
     """The wall-clock time of a UTC instant in zone ``tz`` (daylight saving per zone)."""
     return F.from_utc_timestamp(col_(ts), col_(tz))
+
+
+def utc_time(ts: str | Column, tz: str | Column) -> Column:
+    """The UTC instant of a wall-clock time in zone ``tz``: the reverse of :func:`local_time`."""
+    return F.to_utc_timestamp(col_(ts), col_(tz))

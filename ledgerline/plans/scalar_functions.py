@@ -74,7 +74,8 @@ def math_functions(spark: SparkSession, base: str) -> DataFrame:
         F.pmod(F.col("merchant_id"), F.lit(7)).alias("merchant_bucket"),
         F.least(a, F.lit(5000)).alias("capped_amount"), F.greatest(a, F.lit(1)).alias("floored_amount"),
         a.cast("decimal(38,10)").alias("amount_wide"),
-        F.rand(42).alias("seeded_random"))
+        # by the key, so the number stays when rows move to other partitions
+        (F.xxhash64(F.lit(42), "txn_id") / 2.0 ** 64 + 0.5).alias("seeded_random"))
 
 
 def conditional_functions(spark: SparkSession, base: str) -> DataFrame:
