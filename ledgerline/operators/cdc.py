@@ -107,17 +107,13 @@ def incremental_batch(log: DataFrame, control: DataFrame | None, batch: str,
 
     Returns the changes to apply and the control row to append: the new mark
     (the greatest batch read, or the old mark when nothing was read) and the
-    row count.  The mark is a one-row aggregate broadcast to the scan.
+    row count.  The mark is read first, so the filter on ``batch`` reaches the scan of the log.
     """
-    spark = log.sparkSession
-    if control is None:
-        mark = spark.range(1).select(F.lit(None).cast("bigint").alias("__mark"))
-    else:
-        mark = control.agg(F.max(mark_col).cast("bigint").alias("__mark"))
-    new = log.crossJoin(F.broadcast(mark)).filter(F.col("__mark").isNull() | (F.col(batch) > F.col("__mark")))
-    read = new.groupBy().agg(F.max(batch).alias("__b"), F.count(F.lit(1)).alias("rows_read"))
-    ctl = read.crossJoin(F.broadcast(mark)).select(F.coalesce("__b", "__mark").alias(mark_col), "rows_read")
-    return new.drop("__mark"), ctl
+    mark = None if control is None else control.agg(F.max(mark_col).cast("bigint")).first()[0]
+    new = log if mark is None else log.filter(F.col(batch) > mark)
+    ctl = new.agg(F.coalesce(F.max(batch).cast("bigint"), F.lit(mark).cast("bigint")).alias(mark_col),
+                  F.count(F.lit(1)).alias("rows_read"))
+    return new, ctl
 
 
 def merge_run(target: DataFrame | None, changes: DataFrame, keys: list[str], order: list[str],
@@ -135,6 +131,7 @@ def merge_run(target: DataFrame | None, changes: DataFrame, keys: list[str], ord
     both = target.select(*cols).unionByName(best.select(*cols))
     return latest_per_key(both, keys, order)
 
+
 def merge_outcomes(changes: DataFrame, keys: list[str], batch: str, order: list[str],
                    compare: list[str], op: str = "op") -> DataFrame:
     """Per batch of an incremental SCD 1 merge: rows read and keys inserted/updated/deleted/unchanged.

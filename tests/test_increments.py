@@ -9,6 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators.cdc import incremental_batch
 from ledgerline.operators.generate import ColumnSpec, generate_table
 from ledgerline.operators.ml import stratified_split
 from ledgerline.operators.quality import hot_keys
@@ -68,3 +69,16 @@ def test_hot_keys(spark):
     keys = spark.createDataFrame([(k,) for k in [1, 1, 1, None, None, 2, 2, 3]], "k long")
     got = [tuple(r) for r in hot_keys(keys, "k", 3).orderBy("rank").collect()]
     assert got == [(1, 1, 3, 0.375, 1.5), (2, None, 2, 0.25, 1.0), (3, 2, 2, 0.25, 1.0)]
+
+
+def test_incremental_run_reads_only_new_batches(spark, tmp_path):
+    spark.range(100).selectExpr("id", "cast(id div 10 as int) as batch").write.parquet(str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    rows, first = incremental_batch(log, None, "batch")
+    assert (rows.count(), tuple(first.first())) == (100, (9, 100))
+    control = spark.createDataFrame([(3, 40), (7, 40)], "high_water_mark long, rows_read long")
+    rows, mark = incremental_batch(log, control, "batch")
+    assert (rows.agg(F.min("id")).first()[0], tuple(mark.first())) == (80, (9, 20))
+    assert "GreaterThan(batch,7)" in rows._jdf.queryExecution().executedPlan().toString()
+    rows, mark = incremental_batch(log, first, "batch")
+    assert (rows.count(), tuple(mark.first())) == (0, (9, 0))
