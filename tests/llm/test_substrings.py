@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgerline.llm import substrings
 from ledgerline.llm.substrings import remove_repeats
 from ledgerline.llm.words import ALPHANUMERIC, TOKENS, Words, sliding_argmin
 
@@ -69,3 +70,13 @@ def test_sliding_argmin():
     for size in range(1, 9):
         want = [max(range(i, i + size), key=lambda j: (-int(values[j]), j)) for i in range(len(values) - size + 1)]
         assert list(sliding_argmin(values, size)) == want
+
+
+@pytest.mark.parametrize("spread", [1, 4, 1000])
+def test_splitting_shared_windows_loses_none(spark, monkeypatch, spread):
+    monkeypatch.setattr(substrings, "SPREAD", spread)
+    shared, pair = " ".join(f"s{i}" for i in range(6)), " ".join(f"p{i}" for i in range(9))
+    texts = [f"a{i} {shared} b{i}" for i in range(40)] + [f"c {pair}", f"{pair} d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.n_removed for r in substrings.remove_repeats(docs, size=6).collect()}
+    assert got == {0: 0, **dict.fromkeys(range(1, 40), 6), 40: 0, 41: 9}
