@@ -39,6 +39,32 @@ def rfm_features(txns: DataFrame, notes: DataFrame, customers: DataFrame, as_of:
         "complaint_count", "escalation_count", "avg_sentiment")
 
 
+def customer_rfm_features(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Feature store for churn models: recency, frequency, amounts, accounts, channels, failures, contacts and sentiment.
+
+    One row per customer with silver transactions; without notes the note features are 0.
+    """
+    day, amount = F.to_date("txn_ts"), F.col("abs_amount")
+    tx = silver_transactions(spark, base).groupBy("customer_id").agg(
+        F.max(day).alias("last_txn_date"), F.count(F.lit(1)).alias("txn_count"),
+        # few values each, so sets stay small and only one distinct count multiplies rows
+        F.size(F.collect_set(F.trunc(day, "month"))).alias("active_months"), F.size(F.collect_set("channel")).alias("channel_diversity"),
+        F.count_distinct("account_id").alias("account_count"), F.sum(amount).alias("total_amount"),
+        F.round(F.sum(amount) / F.count(F.lit(1)).cast("decimal(19,0)"), 2).alias("avg_txn_amount"), F.max(amount).alias("max_txn_amount"),
+        F.count_if(F.col("txn_status") == "FAILED").alias("failed_txn_count"))
+    category = F.col("category")
+    notes = silver_notes(spark, base).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("interaction_count"), F.count_if(category == "complaint").alias("complaint_count"),
+        F.count_if(category == "escalation").alias("escalation_count"), F.count_if(category == "praise").alias("praise_count"),
+        F.avg("sentiment_score").alias("avg_sentiment_score"))
+    out = join_aggregates(tx, notes, "customer_id", fill={c: 0 for c in notes.columns if c != "customer_id"})
+    out = out.withColumn("days_since_last_txn", F.datediff(F.to_date(F.lit(as_of)), "last_txn_date"))
+    return conform(out, "customer_id bigint, last_txn_date date, days_since_last_txn int, txn_count bigint, active_months bigint, "
+                        "account_count bigint, total_amount decimal(18,2), avg_txn_amount decimal(15,2), max_txn_amount decimal(15,2), "
+                        "failed_txn_count bigint, channel_diversity bigint, interaction_count bigint, complaint_count bigint, "
+                        "escalation_count bigint, praise_count bigint, avg_sentiment_score double")
+
+
 def churn_score(features: DataFrame) -> DataFrame:
     """Add ``churn_score`` (0..100) and ``churn_risk_tier`` from the rule ladders."""
     d = F.col("days_since_last_txn")
@@ -172,14 +198,17 @@ def customer_briefs(spark: SparkSession, base: str) -> DataFrame:
                         "escalation_count bigint, last_interaction_date date, summary string")
 
 
-def at_risk_portfolio(spark: SparkSession, base: str) -> DataFrame:
-    """HIGH-tier churn customers with segment, revenue at risk, model probability and brief."""
+def at_risk_portfolio(spark: SparkSession, base: str, predictions: DataFrame | None = None) -> DataFrame:
+    """HIGH-tier churn customers with segment, revenue at risk, model probability and brief.
+
+    ``predictions`` are scored customers of a trained churn model; without them one is trained.
+    """
     from .models import churn_predictions
 
     risk = customer360(spark, base).filter(F.col("churn_risk_tier") == "HIGH")
     seg = customers_latest(spark, base).select("customer_id", "segment")
-    probs = churn_predictions(spark, base).select("customer_id",
-                                                  F.col("churn_probability").alias("model_probability"))
+    probs = (churn_predictions(spark, base) if predictions is None else predictions).select(
+        "customer_id", F.col("churn_probability").alias("model_probability"))
     briefs = customer_briefs(spark, base).select("customer_id", F.col("summary").alias("brief"))
     out = (risk.join(seg, "customer_id", "left").join(probs, "customer_id", "left")
            .join(briefs, "customer_id", "left")

@@ -18,6 +18,9 @@ LANDING_COLUMNS = ["_file_path", "_line_number", "_file_modified", "transaction_
 
 # Typed columns of the landing schema and their parse rules.
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+RESCUE_RULES = {"txn_date": ("date", r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
+                "txn_ts": ("timestamp", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
+                "amount": ("decimal(15,2)", AMOUNT_PATTERN, None)}
 
 
 def typed(col: str, kind: str) -> F.Column:
@@ -163,10 +166,7 @@ def landing_file_load(spark: SparkSession, base: str) -> DataFrame:
 
 def rescue_malformed_txns(spark: SparkSession, base: str) -> DataFrame:
     raw = table(spark, base, "landing_txn_rows")
-    rules = {"txn_date": ("date", r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-             "txn_ts": ("timestamp", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
-             "amount": ("decimal(15,2)", AMOUNT_PATTERN, None)}
-    out = rescue_malformed(raw, rules)
+    out = rescue_malformed(raw, RESCUE_RULES)
     return conform(out, "_file_path string, _line_number bigint, transaction_id string, txn_date date, "
                         "txn_ts timestamp, amount decimal(15,2), _rescued_data map<string,string>, "
                         "quarantined boolean")

@@ -150,14 +150,14 @@ def churn_model_job(spark: SparkSession, base: str, target: str) -> dict[str, st
     metric_rows = spark.createDataFrame([(k, float(v)) for k, v in metrics.as_dict().items()],
                                         "metric string, value double")
     return write_layers({"gold_churn_predictions": predictions, "gold_churn_model_metrics": metric_rows,
-                         "gold_at_risk_portfolio": banking.at_risk_portfolio(spark, base)}, target)
+                         "gold_at_risk_portfolio": banking.at_risk_portfolio(spark, base, predictions)}, target)
 
 
 def fraud_model_job(spark: SparkSession, base: str, target: str) -> dict[str, str]:
     """Train both fraud models, write per-model metrics, ranked importances and the winner's scores."""
     from . import models
 
-    fitted, metrics, best, rows = models.train_fraud(spark, base)
+    fitted, metrics, best, rows, _ = models.train_fraud(spark, base)
     scored = fitted[best].transform(rows).withColumn("fraud_probability", models.ml.probability())
     out = scored.select("transaction_id", "fraud_probability", (F.col("fraud_probability") >= 0.5).alias("predicted"),
                         F.lit(best).alias("model_name"), F.lit(f"fraud-{best}-1").alias("model_version"),

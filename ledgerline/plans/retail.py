@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.cleanse import conform
-from ..operators.joins import enrich, star_join
+from ..operators.cleanse import conform, dedup_latest
+from ..operators.joins import enrich, join_aggregates, star_join
 from ..sources.tables import table
+from .silver import AS_OF
 
 RETAIL_AS_OF = "2001-08-02"
 MEDIA_AS_OF = "2024-01-31"
@@ -187,40 +188,23 @@ def plan_engagement(spark: SparkSession, base: str) -> DataFrame:
                         "completion_pct double, avg_buffering double")
 
 
-# Monthly fee per subscription plan.
-PLAN_FEES = {"basic": 8.99, "standard": 13.99, "premium": 19.99}
+def subscription_kpis(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Per subscriber: watch minutes from session start and end, mean watched share, percent of
+    sessions watched to 90 percent, monthly recurring revenue and whether the subscriber has churned.
 
-
-def subscription_kpis(spark: SparkSession, base: str, as_of: str = MEDIA_AS_OF, idle_days: int = 7) -> DataFrame:
-    """Per plan: subscribers, watch minutes from session start and end, watched share,
-    completion (>= 90% watched), churned subscribers and monthly recurring revenue.
-
-    Stand-ins: a view event is a session starting at ``ts`` and ending
-    ``value / 10`` minutes later; the title runs 30 + 15 x (event_id mod 4)
-    minutes; a subscription ends ``idle_days`` after its last session and has
-    churned when that end lies before ``as_of``.
+    A session without an end, or that ends before it starts, has no minutes.  Revenue counts the
+    subscriptions open at ``as_of``; a subscriber has churned when all of them ended before.
     """
-    start_us = F.unix_micros(F.col("ts").cast("timestamp"))
-    s = viewing_sessions(spark, base).withColumn(
-        "__end", F.timestamp_micros(start_us + F.round(F.coalesce("watch_minutes", F.lit(0.0)) * 60e6).cast("bigint")))
-    s = s.withColumns({
-        "__minutes": (F.unix_micros("__end") - start_us) / 60_000_000.0,
-        "__length": F.lit(30.0) + 15.0 * F.pmod(F.col("event_id"), F.lit(4))})
-    s = s.withColumn("__share", F.least(F.col("__minutes") / F.col("__length"), F.lit(1.0)))
-    fee = F.lit(PLAN_FEES["basic"])
-    for name, value in PLAN_FEES.items():
-        fee = F.when(_plan(F.col("subscriber_id")) == name, F.lit(value)).otherwise(fee)
-    subs = s.groupBy("subscriber_id").agg(
-        F.sum("__minutes").alias("watch_minutes"), F.avg("__share").alias("watched_share"),
-        F.count_if(F.col("__share") >= 0.9).alias("completed_sessions"), F.count(F.lit(1)).alias("sessions"),
-        F.max("ts").alias("__last"))
-    subs = subs.withColumns({
-        "plan": _plan(F.col("subscriber_id")), "monthly_fee": fee,
-        "churned": F.date_add(F.to_date("__last"), idle_days) < F.to_date(F.lit(as_of))})
-    out = subs.groupBy("plan").agg(
-        F.count(F.lit(1)).alias("subscribers"), F.sum("watch_minutes").alias("watch_minutes"),
-        F.avg("watched_share").alias("avg_watched_share"),
-        (100.0 * F.sum("completed_sessions") / F.sum("sessions")).alias("completion_pct"),
-        F.count_if(F.col("churned")).alias("churned_subscribers"),
-        F.round(F.sum(F.when(~F.col("churned"), F.col("monthly_fee")).otherwise(0.0)), 2).alias("mrr"))
-    return out
+    sessions = dedup_latest(table(spark, base, "viewing_sessions"), ["session_id"], [F.desc("ingest_ts")])
+    minutes = (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / 60e6
+    watched = sessions.groupBy("subscriber_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum(F.when(minutes >= 0, minutes)).alias("watch_minutes"),
+        F.avg("watch_pct").cast("double").alias("avg_watched_share"),
+        (100 * F.avg((F.col("watch_pct") >= 0.9).cast("int"))).alias("completion_pct"))
+    day = F.to_date(F.lit(as_of))
+    ended = F.coalesce(F.col("end_date") < day, F.lit(False))
+    paying = ~ended & (F.col("start_date") <= day)
+    subscribers = table(spark, base, "subscriptions").groupBy("subscriber_id").agg(
+        F.count(F.lit(1)).alias("subscriptions"), F.coalesce(F.sum(F.when(paying, F.col("mrr"))), F.lit(0)).alias("mrr"),
+        F.bool_and(ended).alias("churned"))
+    return join_aggregates(subscribers, watched, "subscriber_id", fill={"sessions": 0, "watch_minutes": 0.0})

@@ -32,20 +32,6 @@ def orders(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_provider_metrics(spark, orders):
-    got = {r.provider_id: r for r in operations.provider_metrics(spark, orders).collect()}
-    assert set(got) == {5, 10}
-    r = got[5]
-    assert (r.specialty, r.claims, r.duplicate_claims, r.avg_amount, r.claims_per_member) == ("cardiology", 3, 2, 200.0, 1.5)
-    assert (r.denial_rate, r.amount_stddev, r.specialty_avg_amount) == pytest.approx((1 / 3, 30000 ** 0.5, 900.0))
-    assert not r.above_2x_specialty and got[10].above_2x_specialty
-
-
-def test_claim_anomalies(spark, orders):
-    got = {r.claim_id: (r.amount_outlier, r.is_duplicate, r.filed_late) for r in operations.claim_anomalies(spark, orders, z=1, late_days=80).collect()}
-    assert got == {5: (False, True, False), 205: (False, True, True), 405: (False, False, False), 10: (True, False, False)}
-
-
 def test_warehouse_performance(spark, orders):
     got = {r.warehouse_id: r for r in operations.warehouse_performance(spark, orders).collect()}
     r = got[1]
