@@ -11,7 +11,7 @@ from zoneinfo import ZoneInfo
 import pytest
 
 from ledgerline.operators import ml
-from ledgerline.plans import claims, csv_landing, erasure, retail, trading
+from ledgerline.plans import claims, csv_landing, erasure, refresh, retail, trading
 
 CLAIMS = ("claim_id long, member_id long, provider_id long, provider_name string, specialty string, service_date date, claim_amount decimal(12,2), "
           "diagnosis_code string, procedure_code string, claim_status string, submitted_date date, ingest_ts timestamp")
@@ -146,3 +146,13 @@ def test_class_report(spark):
     assert got[True] == (2, 2, 1, 0.5, 0.5, 0.5)
     assert got[False] == pytest.approx((3, 3, 2, 2 / 3, 2 / 3, 2 / 3))
     assert [tuple(r)[1:] for r in ml.class_report(scored.limit(0)).collect()] == [(0, 0, 0, 0.0, 0.0, 0.0)] * 2
+
+
+def test_trade_and_churn_layers(spark, sf0001, tmp_path):
+    paths = trading.write_trade_layers(spark, sf0001, str(tmp_path / "trades"))
+    timed, daily = (spark.read.parquet(paths[name]) for name in ("silver_trades", "gold_daily_trade_volume"))
+    assert daily.selectExpr("sum(trades)").first()[0] == timed.count() > 0
+    paths = refresh.churn_model_job(spark, sf0001, str(tmp_path / "churn"))
+    scores = {r.customer_id: r.churn_probability for r in spark.read.parquet(paths["gold_churn_predictions"]).collect()}
+    portfolio = spark.read.parquet(paths["gold_at_risk_portfolio"]).collect()
+    assert scores and all(r.model_probability == pytest.approx(scores[r.customer_id]) for r in portfolio)
