@@ -58,24 +58,20 @@ def _measures(metrics: DataFrame) -> DataFrame:
                                 "dup_line_share": share("n_dup_lines", "n_lines"), "repeat_share": share("n_repeat_words", "n_words")})
 
 
-def adaptive_limits(measured: DataFrame, reach: float = 3.0, least: int = 100) -> DataFrame:
+def adaptive_limits(measured: DataFrame, reach: float = 3.0) -> DataFrame:
     """Lower and upper limits of each measure by ``lang`` and ``source``.
 
-    Limits lie ``reach`` times the distance between the quartiles beyond these. Quartiles
-    come from one sketch for each group; sketches merge, so a group of fewer than
-    ``least`` documents takes those of its whole language without another pass.
+    Limits lie ``reach`` times the distance between the group's own quartiles beyond these,
+    however small the group is. Quartiles come from one sketch for each group.
     """
     sketch = lambda c: F.kll_sketch_agg_double(c, F.lit(1024)).alias(c)
-    groups = measured.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *map(sketch, MEASURES)).checkpoint()
-    whole = groups.groupBy(F.col("lang").alias("lang_")).agg(*(F.kll_merge_agg_double(c).alias(f"{c}_") for c in MEASURES))
-    rows = groups.join(whole, F.col("lang").eqNullSafe(F.col("lang_")))
+    groups = measured.groupBy("lang", "source").agg(*map(sketch, MEASURES)).checkpoint()
     limits = []
     for c, spread in MEASURES.items():
-        own = F.when(F.col("n") >= least, F.col(c)).otherwise(F.col(f"{c}_"))
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(c, F.lit(q)) for q in (0.25, 0.75))
         width = reach * F.greatest(high - low, F.lit(spread))
         limits += [(low - width).alias(f"{c}_low"), (high + width).alias(f"{c}_high")]
-    return rows.select(F.col("lang").alias("lang_"), F.col("source").alias("source_"), *limits)
+    return groups.select(F.col("lang").alias("lang_"), F.col("source").alias("source_"), *limits)
 
 
 def judge(docs: DataFrame, min_words: int = 50, most_repeated: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

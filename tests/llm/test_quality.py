@@ -45,3 +45,12 @@ def test_limits_follow_the_group(spark):
         (False, False), (False, True), (True, False), (True, False), (True, False), (False, True)]
     assert all(got[i] == (False, True) for i, *_ in rows[:300])
     assert judge(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+def test_small_groups_have_limits_of_their_own(spark):
+    rng = random.Random(5)
+    text = lambda mark: " ".join(f"w{rng.randrange(10 ** 6)}{mark}" for _ in range(80))
+    rows = [(i, text(""), "en", "prose") for i in range(300)] + [(1000 + i, text("||"), "en", "tables") for i in range(20)]
+    rows += [(2000, text("||"), "en", "notes")] + [(3000 + i, text("||" if i == 7 else ""), "fr", "prose") for i in range(20)]
+    got = judge(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).filter("not kept").collect()
+    assert [r.doc_id for r in got] == [3007]
