@@ -128,13 +128,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
-    """The documents that have the smallest id of their near-duplicate group, each once.
+    """One document of each near-duplicate group: one with its smallest id, or any if none has an id.
 
-    Of a group without any id one document stays.
+    Documents are told apart by id and a digest of the text, as ids can be missing or repeated.
     """
-    found = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    kept = found.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("kept_id")).distinct()
-    return (docs.join(kept, F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates([id_col]))
+    digest = F.unhex(F.md5(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
+    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), digest.alias("digest"))
+    keyed = docs.withColumn("group_key_", key)
+    found = near_duplicates(keyed, shingle, max_bits, "group_key_", text_col)
+    kept = found.select(F.col("component_id").alias("kept_key_")).distinct()
+    return keyed.dropDuplicates(["group_key_"]).join(kept, F.col("group_key_") == F.col("kept_key_"), "left_semi").drop("group_key_")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -74,3 +74,11 @@ def test_groups_and_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [3, 7, 9, 11]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_document_stays_of_each_group_whatever_its_id(spark):
+    text = lambda mark: " ".join(f"{mark}{i}" for i in range(400))
+    rows = [(None, text("a")), (None, text("a") + " end"), (None, text("b")), (None, text("b")), (None, text("c")), (4, text("c") + " end"),
+            (9, text("d")), (9, text("e")), (9, text("e") + " end"), (9, text("d")), (None, None), (None, "")]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), (r.text or "-")[0]) for r in kept) == [("4", "c"), ("9", "d"), ("9", "e"), ("None", "-"), ("None", "a"), ("None", "b")]
