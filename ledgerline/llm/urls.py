@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,23 +53,24 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return links.join(total, F.col("source") == F.col("source_")).select("source", "target", (F.col("n") / F.col("total")).alias("share"))
 
 
-def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 20, tolerance: float = 1e-3) -> DataFrame:
+def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int | None = None, tolerance: float = 1e-3) -> DataFrame:
     """Personalised PageRank: ``score`` of each ``host`` that ``seeds`` (``host``, ``seed``) reach over ``links``.
 
     Each round a host passes ``damping`` of its score along its links and seeds get the
-    rest anew. Ends when a round changes less than ``tolerance`` of all scores. Each round is
-    a join and a grouped sum, checkpointed.
+    rest anew. Ends when a round changes no host's score by more than ``tolerance`` of it, and so
+    reaches no new host either, or after ``rounds`` if given. Each round is a join and a
+    grouped sum, checkpointed.
     """
-    ranks = start = seeds.select("host", ((1 - damping) * F.col("seed")).alias("score")).checkpoint()
-    for _ in range(rounds):
-        passed = ranks.join(links, F.col("host") == F.col("source")).select(F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        after = start.unionByName(passed).groupBy("host").agg(F.sum("score").alias("score")).checkpoint()
-        change = (after.unionByName(ranks.select("host", (-F.col("score")).alias("score"))).groupBy("host").agg(F.sum("score").alias("d"))
-                  .agg(F.sum(F.abs("d"))).first()[0] or 0.0)
-        ranks = after
-        if change <= tolerance * (ranks.agg(F.sum("score")).first()[0] or 0.0):
+    ranks = start = seeds.select("host", ((1 - damping) * F.col("seed")).alias("score"), F.lit(0.0).alias("before")).checkpoint()
+    for _ in count() if rounds is None else range(rounds):
+        passed = ranks.join(links, F.col("host") == F.col("source")).select(
+            F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"), F.lit(0.0).alias("before"))
+        known = ranks.select("host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        ranks = (start.unionByName(passed).unionByName(known).groupBy("host")
+                 .agg(F.sum("score").alias("score"), F.sum("before").alias("before")).checkpoint())
+        if ranks.filter(F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score")).isEmpty():
             break
-    return ranks
+    return ranks.select("host", "score")
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 1.0, id_col: str = "page_id",

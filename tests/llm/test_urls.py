@@ -55,3 +55,9 @@ def test_propagate(spark):
         want = {h: 0.15 * seeds.get(h, 0) + 0.85 * sum(want[s] * w for s, t, w in links if t == h) for h in want}
     got = propagate(spark.createDataFrame(list(seeds.items()), "host string, seed double"), spark.createDataFrame(links, "source string, target string, share double"), rounds=60, tolerance=1e-2)
     assert {r.host: r.score for r in got.collect()} == pytest.approx(want, rel=0.03)
+
+
+def test_scores_reach_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1.0) for i in range(24)], "source string, target string, share double")
+    got = propagate(spark.createDataFrame([("h0", 1.0)], "host string, seed double"), links)
+    assert {r.host: r.score for r in got.collect()} == pytest.approx({f"h{i}": 0.15 * 0.85 ** i for i in range(25)})
