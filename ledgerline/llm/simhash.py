@@ -88,7 +88,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     Two such fingerprints share a variant that lies within half the distance of
     either, so each fingerprint emits its ball of variants and those that meet on one
     are linked. Only neighbours in sorted order are, not all pairs: the members of one
-    variant are within its ball, which also bounds their number.
+    variant are within its ball, which also bounds their number. If ``max_bits`` is odd, two
+    members can differ in one bit more, but not if one lies within the smaller half of the
+    distance from the variant. Those come first in the order, and others are linked to the last of them.
 
     A ball of radius 2 has 2,081 variants, so fingerprints that can't have a partner are
     set aside first, by the same method on halves: one half of the bits holds at most
@@ -102,7 +104,12 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
               .filter((F.col("n") > 2) | ((F.col("n") == 2) & (_distance(F.col("all"), F.col("any")) <= max_bits))))
     candidates = halves.join(useful, "variant", "left_semi").select("fingerprint").distinct()
     balls = _variants(candidates, [(0, 64)], (max_bits + 1) // 2)
-    before = F.lag("fingerprint").over(Window.partitionBy("variant").orderBy("fingerprint"))
+    members = Window.partitionBy("variant")
+    before = F.lag("fingerprint").over(members.orderBy("fingerprint"))
+    if max_bits % 2:
+        inner = _distance(F.col("variant"), F.col("fingerprint")) <= max_bits // 2
+        earlier = members.orderBy(~inner, "fingerprint").rowsBetween(Window.unboundedPreceding, -1)
+        before = F.last(F.when(inner, F.col("fingerprint")), ignorenulls=True).over(earlier)
     return (balls.select(before.alias("a"), F.col("fingerprint").alias("b"))
             .filter(F.col("a").isNotNull() & (_distance(F.col("a"), F.col("b")) <= max_bits)).distinct())
 

@@ -56,6 +56,11 @@ def test_links_connect_what_is_close(spark, max_bits):
     assert {v: found.get(v, v) for v in signed} == plain_roots(signed, linked)
 
 
+def test_odd_distances_lose_no_link(spark):
+    links = close_fingerprints(spark.createDataFrame([(v,) for v in (1, 3, 4, 5)], "fingerprint long"), 1)
+    assert {frozenset((r.a, r.b)) for r in links.collect()} == {frozenset(p) for p in ((1, 3), (1, 5), (4, 5))}
+
+
 def test_components_of_a_path_and_a_hub(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(1000, i) for i in range(1001, 1200)] + [(5, None), (7, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
