@@ -66,6 +66,15 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
     return j.select(*[F.when(take_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols])
 
 
+def replace_window(target: DataFrame, fresh: DataFrame, predicate: Column) -> DataFrame:
+    """Replace the rows of ``target`` that meet ``predicate`` by those of ``fresh`` that do.
+
+    Other rows of ``target`` stay, also where the predicate is NULL; running it again changes nothing.
+    """
+    outside = target.filter(~F.coalesce(predicate, F.lit(False)))
+    return outside.unionByName(fresh.filter(predicate).select(*target.columns))
+
+
 def apply_scd1(changes: DataFrame, keys: list[str], order: list[str], op: str = "op",
                delete_value: str = "DELETE") -> DataFrame:
     """Current state from a change log: per key the greatest change in ``order`` wins.

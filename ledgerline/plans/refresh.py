@@ -9,7 +9,6 @@ refresh reads the previous version and writes the next one.
 from __future__ import annotations
 
 import os
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +101,8 @@ def payments_refresh(spark: SparkSession, base: str, target: str, run_no: int) -
     else:
         touched = fresh.select("event_ts").unionByName(prev.join(fresh, "txn_id", "left_semi").select("event_ts"))
         lo, hi = touched.agg(F.to_date(F.min("event_ts")), F.to_date(F.max("event_ts"))).first()
-        gold = _replace_dates(old_gold, silver, lo, hi)
+        dates = F.col("event_date").between(F.lit(lo), F.lit(hi))  # NULL after an empty load, which replaces nothing
+        gold = cdc.replace_window(old_gold, payments.payments_daily(silver), dates)
     gold_path = gold_t.write(gold, run_no)
     gold = spark.read.parquet(gold_path)
     checks = {
@@ -118,17 +118,6 @@ def payments_refresh(spark: SparkSession, base: str, target: str, run_no: int) -
     return paths
 
 
-def _replace_dates(old: DataFrame, silver: DataFrame, lo: date | None, hi: date | None) -> DataFrame:
-    """Gold with the dates from ``lo`` to ``hi`` aggregated anew; both are None after an empty load."""
-    from . import payments
-
-    if lo is None:
-        return old
-    window = silver.filter(F.to_date("event_ts").between(F.lit(lo), F.lit(hi)))
-    kept = old.filter(~F.col("event_date").between(F.lit(lo), F.lit(hi)))
-    return kept.unionByName(payments.payments_daily(window).select(*old.columns))
-
-
 def policy_refresh(spark: SparkSession, base: str, target: str) -> dict[str, str]:
     """Policy chunk table (with document name and category) and the per-question top chunks and contexts."""
     from . import policy

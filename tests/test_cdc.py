@@ -290,3 +290,13 @@ def test_audit_counts_overlaps_without_pairs(spark):
     ], "customer_id bigint, __START_AT timestamp, __END_AT timestamp")
     got = {r["customer_id"]: (r["overlaps"], r["status"]) for r in cdc.history_audit(hist, ["customer_id"]).collect()}
     assert got == {1: (3, "ERROR"), 2: (0, "OK")}
+
+
+def test_replace_window_rebuilds_only_its_rows(spark):
+    target = spark.createDataFrame([(1, "old"), (2, "old"), (2, "gone"), (3, "old"), (None, "old")], "day int, v string")
+    fresh = spark.createDataFrame([("new", 1), ("new", 2), ("new", 4)], "v string, day int")
+    once = cdc.replace_window(target, fresh, F.col("day").between(2, 2))
+    want = [(1, "old"), (2, "new"), (3, "old"), (None, "old")]
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(want, key=str)
+    assert sorted(map(tuple, cdc.replace_window(once, fresh, F.col("day").between(2, 2)).collect()), key=str) == sorted(want, key=str)
+    assert cdc.replace_window(target, fresh, F.col("day").between(F.lit(None), F.lit(None))).count() == 5
