@@ -10,13 +10,14 @@ operators as the batch jobs, so stream and batch results are equal.
 from __future__ import annotations
 
 import os
-import re
-import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from ..functions.codes import HIGH_RISK_MCC, amount_bucket
 from ..functions.text import clean_upper
@@ -24,8 +25,9 @@ from ..operators import cdc
 from ..operators.cleanse import dedup_latest
 from ..operators.privacy import mask_pii
 from ..operators.quality import Rule, quarantine
-from ..session import scratch_path, use_utc
-from .tables import VersionedTable
+from ..session import checkpoint_root, scratch_path, use_utc
+from . import dedup
+from .tables import BatchLog, BucketedTable, VersionedTable
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -87,57 +89,6 @@ class StreamRun:
         return os.path.join(self.root, name)
 
 
-LOG_BUCKETS = 256
-
-
-def key_bucket(keys: list[str], buckets: int = LOG_BUCKETS) -> F.Column:
-    """A stable hash bucket of the key, used to folder a change log so a rebuild reads only touched keys."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-class BatchLog:
-    """Append-only folders, one per micro-batch attempt; readers take the newest complete attempt per batch."""
-
-    _NAME = re.compile(r"^b=(\d+)-([0-9a-f]+)$")
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def write(self, df: DataFrame, batch_id: int, bucket_keys: list[str] | None = None) -> None:
-        """Write one attempt; with ``bucket_keys`` rows are foldered by a hash bucket of the key."""
-        path = f"{self.root}/b={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        if bucket_keys:
-            df.withColumn("__bucket", key_bucket(bucket_keys)).write.mode("errorifexists") \
-                .partitionBy("__bucket").parquet(path)
-        else:
-            df.write.mode("errorifexists").parquet(path)
-
-    def paths(self, spark: SparkSession) -> list[str]:
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        best: dict[int, tuple[int, str]] = {}
-        for st in fs.listStatus(root):
-            m = self._NAME.match(st.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                b = int(m.group(1))
-                if b not in best or st.getModificationTime() >= best[b][0]:
-                    best[b] = (st.getModificationTime(), st.getPath().toString())
-        return [best[b][1] for b in sorted(best)]
-
-    def read(self, spark: SparkSession, schema=None) -> DataFrame | None:
-        paths = self.paths(spark)
-        if not paths:
-            return None
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        # the attempt folders are named b=<batch>-<id>; reading from the log root keeps
-        # partition discovery consistent across attempts, and that name column is dropped
-        df = reader.option("basePath", self.root).parquet(*paths)
-        return df.drop("b") if "b" in df.columns else df
-
-
 # ---------------------------------------------------------------- bronze append
 
 def card_bronze_append(spark: SparkSession, source: str, run_dir: StreamRun,
@@ -251,10 +202,18 @@ def score_card_rows(valid: DataFrame) -> DataFrame:
     return mask_pii(scored)
 
 
-def card_silver_batch(batch: DataFrame, batch_id: int, codes: DataFrame, silver: VersionedTable,
+def upsert_newer(target: BucketedTable, fresh: DataFrame, batch_id: int, newer: str) -> None:
+    """Insert rows of ``fresh`` (one for each key), replacing a stored one only if ``newer`` is strictly later."""
+    target.update(fresh, batch_id, lambda stored, new: new if stored is None else cdc.merge_upsert(stored, new, target.keys, newer=newer))
+
+
+def card_silver_target(run_dir: StreamRun) -> BucketedTable:
+    return BucketedTable(run_dir.path("silver"), ["transaction_id"])
+
+
+def card_silver_batch(batch: DataFrame, batch_id: int, codes: DataFrame, silver: BucketedTable,
                       quarantined: BatchLog) -> None:
     """One micro-batch: validate, quarantine every failing copy, mask, score, upsert by transaction_id."""
-    spark = batch.sparkSession
     if batch.isEmpty():
         return
     rules, known = card_rules(codes)
@@ -263,14 +222,12 @@ def card_silver_batch(batch: DataFrame, batch_id: int, codes: DataFrame, silver:
     quarantined.write(bad.drop("__known"), batch_id)
     fresh = dedup_latest(score_card_rows(valid.drop("__known")), ["transaction_id"], [F.desc("_ingest_ts")]) \
         .select(*CARD_SILVER_COLUMNS)
-    prev = silver.read(spark, before=batch_id)
-    merged = fresh if prev is None else cdc.merge_upsert(prev, fresh, ["transaction_id"], newer="_ingest_ts")
-    silver.write(merged, batch_id)
+    upsert_newer(silver, fresh, batch_id, "_ingest_ts")
 
 
 def card_stream_silver_run(spark: SparkSession, source: str, codes: DataFrame, run_dir: StreamRun,
                            max_files: int | None = None) -> list[dict]:
-    silver = VersionedTable(run_dir.path("silver"))
+    silver = card_silver_target(run_dir)
     quarantined = BatchLog(run_dir.path("quarantine"))
     stream = stream_files(spark, source, max_files=max_files, lineage=False)
     q = (stream.writeStream.option("checkpointLocation", run_dir.path("checkpoint"))
@@ -285,7 +242,7 @@ def card_silver_table(spark: SparkSession, base: str) -> DataFrame:
 
     run_dir = StreamRun.fresh(spark, "card_silver")
     card_stream_silver_run(spark, table_path(base, "card_txns"), table(spark, base, "merchants"), run_dir)
-    out = VersionedTable(run_dir.path("silver")).read(spark)
+    out = card_silver_target(run_dir).read(spark)
     if out is None:                       # nothing landed: an empty table with the silver schema
         from ..plans.card_gold import card_silver
         out = card_silver(spark, base).limit(0)
@@ -301,19 +258,18 @@ def card_stream_silver(spark: SparkSession, base: str) -> DataFrame:
 PAYMENT_COLUMNS = ["txn_id", "account_id", "merchant_id", "event_ts", "amount", "currency", "status", "ingest_ts"]
 
 
-def payments_upsert_batch(batch: DataFrame, batch_id: int, target: VersionedTable) -> None:
+def payments_target(run_dir: StreamRun) -> BucketedTable:
+    return BucketedTable(run_dir.path("payments_latest"), ["txn_id"])
+
+
+def payments_upsert_batch(batch: DataFrame, batch_id: int, target: BucketedTable) -> None:
     """One micro-batch: latest row per txn_id, replacing a stored row only for a strictly later ingest."""
-    if batch.isEmpty():
-        return
-    fresh = dedup_latest(batch.select(*PAYMENT_COLUMNS), ["txn_id"], [F.desc("ingest_ts")])
-    prev = target.read(batch.sparkSession, before=batch_id)
-    merged = fresh if prev is None else cdc.merge_upsert(prev, fresh, ["txn_id"], newer="ingest_ts")
-    target.write(merged, batch_id)
+    upsert_newer(target, dedup_latest(batch.select(*PAYMENT_COLUMNS), ["txn_id"], [F.desc("ingest_ts")]), batch_id, "ingest_ts")
 
 
 def payments_stream_upsert_run(spark: SparkSession, source: str, run_dir: StreamRun,
                                max_files: int | None = None) -> list[dict]:
-    target = VersionedTable(run_dir.path("payments_latest"))
+    target = payments_target(run_dir)
     stream = stream_files(spark, source, max_files=max_files, lineage=False)
     q = (stream.writeStream.option("checkpointLocation", run_dir.path("checkpoint"))
          .foreachBatch(lambda df, bid: payments_upsert_batch(df, bid, target))
@@ -326,51 +282,50 @@ def payments_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
 
     run_dir = StreamRun.fresh(spark, "payments_upsert")
     payments_stream_upsert_run(spark, table_path(base, "payments"), run_dir)
-    out = VersionedTable(run_dir.path("payments_latest")).read(spark)
+    out = payments_target(run_dir).read(spark)
     if out is None:
         from ..plans.silver import payments_latest
         out = payments_latest(spark, base).select(*PAYMENT_COLUMNS).limit(0)
     return out
 
 
-# ---------------------------------------------------------------- dedup within a lateness bound
+# ---------------------------------------------------------------- dedup of re-sent events
 
-def dedup_stream(stream: DataFrame, key: str, ts: str, delay: str = "10 minutes") -> DataFrame:
-    """Drop re-sent events within ``delay`` of the first copy; state older than the bound is evicted.
-
-    ``ts`` is the time of arrival: an event may happen long before it arrives, and
-    only a copy may be dropped, not a late event.
-    """
-    return stream.filter(F.col(key).isNotNull()).withWatermark(ts, delay).dropDuplicatesWithinWatermark([key])
+APP_EVENT_COLUMNS = ["event_id", "user_id", "event_type", "event_ts", "ingest_ts"]
 
 
 def app_event_stream_dedup_run(spark: SparkSession, source: str, run_dir: StreamRun,
                                max_files: int | None = None) -> list[dict]:
-    stream = stream_files(spark, source, max_files=max_files, lineage=False)
-    out = dedup_stream(stream, "event_id", "ingest_ts").select("event_id", "user_id", "event_type", "event_ts",
-                                                              "ingest_ts")
-    q = (out.writeStream.format("parquet").option("checkpointLocation", run_dir.path("checkpoint"))
-         .option("path", run_dir.path("events")).trigger(availableNow=True).start())
+    """Append each app event once: the first to arrive, however much later a copy comes."""
+    written, seen = BatchLog(run_dir.path("events")), VersionedTable(run_dir.path("seen"))
+    stream = stream_files(spark, source, max_files=max_files, lineage=False).select(*APP_EVENT_COLUMNS)
+    q = (stream.writeStream.option("checkpointLocation", run_dir.path("checkpoint"))
+         .foreachBatch(lambda df, bid: dedup.append_new(df, bid, written, seen, "event_id", "event_ts", "ingest_ts"))
+         .trigger(availableNow=True).start())
     return run(q)
 
 
+def app_events_written(spark: SparkSession, run_dir: StreamRun) -> DataFrame:
+    return BatchLog(run_dir.path("events")).read(spark).select(*APP_EVENT_COLUMNS)
+
+
 def app_event_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
     from ..sources.tables import table_path
 
     run_dir = StreamRun.fresh(spark, "app_event_dedup")
     app_event_stream_dedup_run(spark, table_path(base, "app_events"), run_dir)
-    return spark.read.parquet(run_dir.path("events"))
+    return app_events_written(spark, run_dir)
 
 
 # ---------------------------------------------------------------- CDC current state
 
-def merge_batch(batch: DataFrame, batch_id: int, target: VersionedTable, keys: list[str],
-                order: list[str]) -> None:
+def customers_target(run_dir: StreamRun) -> BucketedTable:
+    return BucketedTable(run_dir.path("customers"), ["customer_id"])
+
+
+def merge_batch(batch: DataFrame, batch_id: int, target: BucketedTable, order: list[str]) -> None:
     """One micro-batch of an SCD 1 merge: the batch's best change per key against the applied one."""
-    if batch.isEmpty():
-        return
-    prev = target.read(batch.sparkSession, before=batch_id)
-    target.write(cdc.merge_run(prev, cdc.with_op(batch), keys, order), batch_id)
+    target.update(batch, batch_id, lambda stored, changes: cdc.merge_run(stored, cdc.with_op(changes), target.keys, order))
 
 
 def customer_merge_stream_run(spark: SparkSession, source: str, run_dir: StreamRun,
@@ -382,53 +337,71 @@ def customer_merge_stream_run(spark: SparkSession, source: str, run_dir: StreamR
     """
     from ..plans.customers import MERGE_ORDER
 
-    target = VersionedTable(run_dir.path("customers"))
+    target = customers_target(run_dir)
     stream = stream_files(spark, source, max_files=max_files, lineage=False)
     q = (stream.writeStream.option("checkpointLocation", run_dir.path("checkpoint"))
-         .foreachBatch(lambda df, bid: merge_batch(df, bid, target, ["customer_id"], MERGE_ORDER))
+         .foreachBatch(lambda df, bid: merge_batch(df, bid, target, MERGE_ORDER))
          .trigger(availableNow=True).start())
     return run(q)
 
 
 # ---------------------------------------------------------------- CDC history
 
-def history_batch(batch: DataFrame, batch_id: int, log: BatchLog, history: VersionedTable, keys: list[str],
-                  order: list[str], values: list[str], schema) -> None:
-    """Keep the batch in the change log, then rebuild the touched keys' history from the kept log.
+#: Keeps microseconds, so that an event comes back from the state as it went in.
+EVENT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+class KeptEvents(StatefulProcessor):
+    """Keeps each key's distinct events as text, and returns all of them when a new one arrives."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.events = handle.getListState("events", "event string")
 
-    The log is foldered by key bucket; the touched buckets (at most
-    ``LOG_BUCKETS`` numbers) prune the read to the folders that can hold the
-    touched keys, so a batch does not scan the whole log.
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        known = dict.fromkeys(e for (e,) in self.events.get())
+        new = [e for e in dict.fromkeys(e for part in rows for e in part["event"]) if e not in known]
+        if new:
+            self.events.appendList([(e,) for e in new])
+            yield pd.DataFrame({"event": [*known, *new]})
+
+
+def all_events_of_touched_keys(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key that a micro-batch has news of, its whole event log so far, copies removed.
+
+    The log lives in Spark's keyed state, so a batch costs work for its own keys only and a restart resumes from it.
     """
-    spark = batch.sparkSession
-    if batch.isEmpty():
-        return
-    log.write(batch, batch_id, keys)
-    touched = batch.select(*keys).distinct()
-    buckets = [r[0] for r in touched.select(key_bucket(keys)).distinct().collect()]
-    kept_log = log.read(spark)
-    if kept_log is None or not buckets:
-        return
-    changes = (kept_log.filter(F.col("__bucket").isin(buckets)).drop("__bucket")
-               .join(touched, keys, "left_semi").select(*schema.fieldNames()).dropDuplicates())
-    rebuilt = cdc.apply_scd2(cdc.with_op(changes), keys, order, values)
-    prev = history.read(spark, before=batch_id)
-    kept = prev.join(touched, keys, "left_anti") if prev is not None else None
-    new = rebuilt if kept is None else kept.unionByName(rebuilt)
-    history.write(new, batch_id)
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass",
+                                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    packed = stream.select(*[F.col(k).alias(f"key_{k}") for k in keys], F.to_json(F.struct(*stream.columns), EVENT_FORMAT).alias("event"))
+    kept = packed.groupBy(*[f"key_{k}" for k in keys]).transformWithStateInPandas(KeptEvents(), "event string", "Append", "None")
+    return kept.select(F.from_json("event", stream.schema, EVENT_FORMAT).alias("e")).select("e.*")
+
+
+def history_batch(events: DataFrame, batch_id: int, histories: BatchLog, keys: list[str], order: list[str], values: list[str]) -> None:
+    """Append the rebuilt history of the keys whose events these are; a key without versions leaves one empty row."""
+    checkpoint_root(events.sparkSession)
+    events = events.checkpoint()           # the keyed state is read once
+    rebuilt = cdc.apply_scd2(cdc.with_op(events), keys, order, values)
+    histories.write(events.select(*keys).distinct().join(rebuilt, keys, "left"), batch_id)
+
+
+def current_history(spark: SparkSession, run_dir: StreamRun, keys: list[str]) -> DataFrame | None:
+    """Each key's history as its newest batch left it."""
+    log = BatchLog(run_dir.path("history")).read(spark, batch="__batch")
+    if log is None:
+        return None
+    newest = log.groupBy(*keys).agg(F.max("__batch").alias("__batch"))
+    return log.join(newest, [*keys, "__batch"], "left_semi").filter(F.col("__START_AT").isNotNull()).drop("__batch")
 
 
 def customer_history_stream_run(spark: SparkSession, source: str, run_dir: StreamRun,
                                 max_files: int | None = None) -> list[dict]:
     from ..plans.customers import ATTRIBUTES, EVENT_ORDER
 
-    schema = spark.read.parquet(source).schema
-    log = BatchLog(run_dir.path("change_log"))
-    history = VersionedTable(run_dir.path("history"))
-    stream = stream_files(spark, source, schema=schema, max_files=max_files, lineage=False)
-    q = (stream.writeStream.option("checkpointLocation", run_dir.path("checkpoint"))
-         .foreachBatch(lambda df, bid: history_batch(df, bid, log, history, ["customer_id"], EVENT_ORDER,
-                                                     ATTRIBUTES, schema))
+    histories = BatchLog(run_dir.path("history"))
+    events = all_events_of_touched_keys(stream_files(spark, source, max_files=max_files, lineage=False), ["customer_id"])
+    q = (events.writeStream.option("checkpointLocation", run_dir.path("checkpoint"))
+         .foreachBatch(lambda df, bid: history_batch(df, bid, histories, ["customer_id"], EVENT_ORDER, ATTRIBUTES))
          .trigger(availableNow=True).start())
     return run(q)
 
@@ -438,7 +411,7 @@ def customer_history_stream(spark: SparkSession, base: str) -> DataFrame:
 
     run_dir = StreamRun.fresh(spark, "customer_history")
     customer_history_stream_run(spark, table_path(base, "customer_cdc"), run_dir)
-    out = VersionedTable(run_dir.path("history")).read(spark)
+    out = current_history(spark, run_dir, ["customer_id"])
     if out is None:
         from ..plans.customers import customer_history
         out = customer_history(spark, base).limit(0)

@@ -119,22 +119,33 @@ def test_history_stream_equals_batch(spark, sf0001, tmp_path):
     (customers.customer_changes(spark, sf0001).drop("op").repartition(4, "_batch_id")
      .write.partitionBy("_batch_id").parquet(str(src)))
     run = jobs.StreamRun(str(tmp_path / "run"))
-    schema = spark.read.parquet(str(src)).schema
-    stream_src = str(src)
-    log = jobs.BatchLog(run.path("change_log"))
-    history = jobs.VersionedTable(run.path("history"))
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(stream_src)
-    q = (stream.writeStream.option("checkpointLocation", run.path("checkpoint"))
-         .foreachBatch(lambda df, bid: jobs.history_batch(df, bid, log, history, ["customer_id"],
-                                                          customers.EVENT_ORDER, ATTRS, schema))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert len(q.recentProgress) > 1
-    got = history.read(spark)
+    assert len(jobs.customer_history_stream_run(spark, str(src), run, max_files=2)) > 1
+    assert sum(p["numInputRows"] for p in jobs.customer_history_stream_run(spark, str(src), run)) == 0
+    got = jobs.current_history(spark, run, ["customer_id"])
     cols = ["customer_id", *ATTRS, "__START_AT", "__END_AT"]
     assert spark_rows(got, cols) == spark_rows(customers.customer_history(spark, sf0001), cols)
 
 
+def test_history_stream_works_on_the_keys_of_a_batch_only(spark, sf0001, tmp_path):
+    from ledgerline.streaming import jobs
+
+    log = customers.customer_changes(spark, sf0001).drop("op").coalesce(1)
+    late = log.filter("customer_id % 50 = 3").orderBy("updated_ts").limit(3).withColumn("seq", F.lit(0).cast("long"))
+    log.write.parquet(str(tmp_path / "cdc"))
+    run = jobs.StreamRun(str(tmp_path / "run"))
+    jobs.customer_history_stream_run(spark, str(tmp_path / "cdc"), run)
+    late.write.mode("append").parquet(str(tmp_path / "cdc"))
+    jobs.customer_history_stream_run(spark, str(tmp_path / "cdc"), run)           # after a restart
+    written = jobs.BatchLog(run.path("history")).read(spark, batch="batch")
+    keys = {r.customer_id for r in late.collect()}
+    assert {r.customer_id for r in written.filter("batch > 0").select("customer_id").distinct().collect()} == keys
+    cols = ["customer_id", *ATTRS, "__START_AT", "__END_AT"]
+    from ledgerline.operators import cdc
+    both = cdc.with_op(spark.read.parquet(str(tmp_path / "cdc")).distinct())
+    want = cdc.apply_scd2(both, ["customer_id"], customers.EVENT_ORDER, ATTRS)
+    assert spark_rows(jobs.current_history(spark, run, ["customer_id"]), cols) == spark_rows(want, cols)
+
+
 def test_tracked_history_matches_row_by_row(spark, sf0001):
     tracked = ["segment", "risk_rating", "kyc_status"]
     rows = {tuple(sorted(r.items())): r for r in load(sf0001)}.values()

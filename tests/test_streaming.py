@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import card_gold, payments
 from ledgerline.sources.tables import table
 from ledgerline.streaming import jobs
+from ledgerline.streaming.tables import BucketedTable
 
 
 def land(df, folder: str, files: int, order: str) -> list[str]:
@@ -38,7 +39,7 @@ def test_card_silver_stream_equals_batch_after_restart(spark, sf0001, tmp_path):
     move_in(staged[2:], landing)
     second = jobs.card_stream_silver_run(spark, landing, merchants, run, max_files=2)
     assert len(first) >= 2 and len(second) >= 2
-    silver = jobs.VersionedTable(run.path("silver")).read(spark)
+    silver = jobs.card_silver_target(run).read(spark)
     cols = jobs.CARD_SILVER_COLUMNS[:14]
     assert rows(silver, cols) == rows(card_gold.card_silver(spark, sf0001), cols)
     # every invalid copy is quarantined, each with a reason
@@ -59,10 +60,35 @@ def test_payments_upsert_is_independent_of_batches_and_replays(spark, sf0001, tm
     assert len(progress) >= 4
     again = jobs.payments_stream_upsert_run(spark, landing, run, max_files=1)
     assert sum(p["numInputRows"] for p in again) == 0
-    got = jobs.VersionedTable(run.path("payments_latest")).read(spark)
+    got = jobs.payments_target(run).read(spark)
     assert rows(got, jobs.PAYMENT_COLUMNS) == rows(payments.payments_silver(spark, sf0001), jobs.PAYMENT_COLUMNS)
 
 
+def test_a_small_batch_leaves_other_buckets_as_they_were(spark, tmp_path):
+    """Made-up rows: a later batch with one key rewrites one bucket; a replay starts from the batch before it."""
+    target = BucketedTable(str(tmp_path / "target"), ["k"], buckets=8)
+    first = spark.range(500).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    assert target.update(first, 0, lambda stored, new: new) == list(range(8))
+    before = {f.path: f.stat().st_mtime_ns for b in os.scandir(tmp_path / "target") for f in os.scandir(b.path)}
+
+    def add(value):
+        return lambda stored, new: stored.join(new, "k", "left_anti").unionByName(new.withColumn("v", F.lit(value)))
+
+    one = spark.createDataFrame([(3, 0)], "k long, v int")
+    touched = target.update(one, 1, add(2))
+    assert len(touched) == 1
+    current = target._current(spark)
+    assert sum(f.startswith("v=000000000000-") for f in current.values()) == 7
+    assert before.items() <= {f.path: f.stat().st_mtime_ns for b in os.scandir(tmp_path / "target") for f in os.scandir(b.path)}.items()
+    target.update(one, 1, add(5))                 # the same batch again, after a failure
+    got = {r.k: r.v for r in target.read(spark).collect()}
+    assert got == {k: 5 if k == 3 else 1 for k in range(500)}
+    assert {r.v for r in target.read(spark, before=1).collect()} == {1}
+    target.update(one, 2, lambda stored, new: stored.filter("false"))     # a bucket may end up empty
+    assert 3 not in {r.k for r in target.read(spark).collect()}
+    assert target.update(one.limit(0), 3, add(1)) == []
+
+
 def test_customer_merge_stream_equals_one_pass(spark, sf0001, tmp_path):
     from ledgerline.plans import customers
 
@@ -71,7 +97,7 @@ def test_customer_merge_stream_equals_one_pass(spark, sf0001, tmp_path):
     move_in(staged[::-1], landing)          # files arrive newest first
     run = jobs.StreamRun(str(tmp_path / "run"))
     jobs.customer_merge_stream_run(spark, landing, run, max_files=1)
-    got = jobs.VersionedTable(run.path("customers")).read(spark).filter(~F.col("__deleted"))
+    got = jobs.customers_target(run).read(spark).filter(~F.col("__deleted"))
     cols = ["customer_id", "legal_name", "segment", "kyc_status", "aml_risk_score", "seq"]
     assert rows(got, cols) == rows(customers.incremental_customer_merge(spark, sf0001), cols)
 
