@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest estimated size of a side we hint as broadcast (per executor copy).
@@ -48,21 +48,25 @@ def join_aggregates(left: DataFrame, right: DataFrame, key: str | list[str],
 
 
 def temporal_join(fact: DataFrame, history: DataFrame, keys: list[str], ts: str,
-                  start: str = "__START_AT", end: str = "__END_AT", how: str = "left") -> DataFrame:
+                  start: str = "__START_AT", end: str = "__END_AT", how: str = "left", spread: int = 8) -> DataFrame:
     """Attach the history version valid at the fact's ``ts``: ``start <= ts < end``.
 
-    A NULL end is open.  The key equality drives a hash or sort-merge join and
-    the interval test is a residual predicate, so each fact row meets only its
-    own key's versions.
+    A NULL end is open; a key's versions must not overlap. Facts and versions are merged in time order and
+    each fact takes the last version before it, so none is ever paired with all versions of its key. The facts
+    of a key are dealt to ``spread`` groups, each with all of its versions, so a busy key isn't one task.
     """
-    h = history.alias("__h")
-    f = fact.alias("__f")
-    cond = [F.col(f"__f.{k}") == F.col(f"__h.{k}") for k in keys]
-    cond.append(F.col(f"__h.{start}") <= F.col(f"__f.{ts}"))
-    cond.append(F.col(f"__h.{end}").isNull() | (F.col(f"__f.{ts}") < F.col(f"__h.{end}")))
-    joined = f.join(h, reduce(lambda a, b: a & b, cond), how)
-    hist_cols = [c for c in history.columns if c not in keys]
-    return joined.select("__f.*", *[F.col(f"__h.{c}") for c in hist_cols])
+    columns = [c for c in history.columns if c not in keys]
+    versions = history.dropna(subset=[*keys, start]).select(
+        *keys, F.col(start).alias(ts), F.struct(*columns).alias("__version"), F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("__part"))
+    group = F.pmod(F.xxhash64(ts, *[c for c in fact.columns if c not in (ts, *keys)][:1]), F.lit(spread)).cast("int")
+    both = fact.withColumns({"__part": group, "__is_fact": F.lit(True)}).unionByName(versions, allowMissingColumns=True)
+    order = Window.partitionBy(*keys, "__part").orderBy(ts, F.col("__is_fact").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    last = both.withColumn("__version", F.last("__version", ignorenulls=True).over(order)).filter("__is_fact")
+    valid = F.col(f"__version.{end}").isNull() | (F.col(ts) < F.col(f"__version.{end}"))
+    out = last.withColumn("__version", F.when(valid, F.col("__version")))
+    if how == "inner":
+        out = out.filter(F.col("__version").isNotNull())
+    return out.select(*fact.columns, *[F.col(f"__version.{c}").alias(c) for c in columns])
 
 
 def anti_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
@@ -71,11 +75,16 @@ def anti_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFra
 
 
 def not_in(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
-    """SQL NOT IN: empty as soon as the right column holds a NULL."""
-    r = right.select(F.col(right_col).alias("__r"))
-    has_null = r.filter(F.col("__r").isNull()).limit(1)
-    kept = left.join(r, F.col(left_col).eqNullSafe(F.col("__r")) | F.col(left_col).isNull(), "left_anti")
-    return kept.join(has_null, how="left_anti")
+    """SQL NOT IN: empty as soon as the right column holds a NULL; a NULL on the left passes only if the right is empty.
+
+    One look at the right column decides between these cases, so the join itself is a plain anti join.
+    """
+    values = right.select(F.col(right_col).alias("__r"))
+    if not values.filter(F.col("__r").isNull()).isEmpty():
+        return left.limit(0)
+    if values.isEmpty():
+        return left
+    return left.filter(F.col(left_col).isNotNull()).join(values, F.col(left_col) == F.col("__r"), "left_anti")
 
 
 def join_on_derived_key(left: DataFrame, right: DataFrame, left_text: str, pattern: str, right_key: str,

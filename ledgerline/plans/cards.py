@@ -68,8 +68,7 @@ def amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def card_velocity_24h(spark: SparkSession, base: str) -> DataFrame:
     """Per transaction: the card's transactions in the trailing 24 hours and hour, ends inclusive."""
     df = card_latest(spark, base).select("transaction_id", "card_number", "txn_ts")
-    out = windows.velocity_count(windows.velocity_count(df, ["card_number"], "txn_ts", 86_400, "txns_24h"),
-                                 ["card_number"], "txn_ts", 3_600, "txns_1h")
+    out = windows.velocity_counts(df, ["card_number"], "txn_ts", {"txns_24h": 86_400, "txns_1h": 3_600})
     return conform(out, "transaction_id string, card_number string, txn_ts timestamp, "
                         "txns_24h bigint, txns_1h bigint")
 

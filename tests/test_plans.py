@@ -27,11 +27,9 @@ def test_exact_profile_does_not_expand_rows_per_column(spark, sf001):
     assert "Expand" not in plan(diagnostics.table_profile(spark, sf001))
 
 
-def test_temporal_join_is_keyed(spark, sf001):
+def test_facts_are_merged_with_versions_not_paired(spark, sf001):
     p = plan(regulatory.regulatory_marts(spark, sf001))
-    joins = [line for line in p.splitlines() if "Join" in line and "__START_AT" in line]
-    # an equi-join on the customer with the validity interval as a residual, not a nested loop
-    assert joins and "customer_id" in joins[0] and "NestedLoop" not in joins[0]
+    assert not [line for line in p.splitlines() if "Join" in line and "__START_AT" in line]
 
 
 def test_global_numbering_uses_range_partitions(spark, sf001):
