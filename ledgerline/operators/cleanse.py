@@ -59,11 +59,11 @@ def filter_valid(df: DataFrame, *predicates: Column) -> DataFrame:
     return df.filter(keep)
 
 
-def lookback(df: DataFrame, ts: str, as_of: str, days: int) -> DataFrame:
-    """Rows with ``ts`` in ``[as_of - days, as_of)``; literal bounds push into the scan."""
+def lookback(df: DataFrame, ts: str, as_of: str, days: int, include_end: bool = False) -> DataFrame:
+    """Rows with ``ts`` in ``[as_of - days, as_of)``, or up to and at ``as_of``; literal bounds push into the scan."""
     end = F.to_timestamp(F.lit(as_of))
     start = end - F.expr(f"INTERVAL {int(days)} DAYS")
-    return df.filter((F.col(ts) >= start) & (F.col(ts) < end))
+    return df.filter((F.col(ts) >= start) & (F.col(ts) <= end if include_end else F.col(ts) < end))
 
 
 def normalize_text(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:

@@ -128,11 +128,15 @@ def quarantine(df: DataFrame, rules: list[Rule], as_of: Column | None = None) ->
 
 
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys occurring more than once, with ``occurrences`` and ``distinct_versions`` (all columns)."""
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    out = versions.groupBy(*keys).agg(F.sum("__n").alias("occurrences"),
-                                      F.count(F.lit(1)).alias("distinct_versions"))
-    return out.filter(F.col("occurrences") > 1)
+    """Keys occurring more than once, with ``occurrences`` and ``distinct_versions`` (all columns).
+
+    Keys are counted first, so only rows of repeated keys are compared as a whole.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1)
+    counts = counts.select("occurrences", *[F.col(k).alias(f"__{k}") for k in keys])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    versions = df.join(counts, same).select(*df.columns, "occurrences").distinct()
+    return versions.groupBy(*keys, "occurrences").agg(F.count(F.lit(1)).alias("distinct_versions"))
 
 
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:

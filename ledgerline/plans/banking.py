@@ -217,6 +217,29 @@ def at_risk_portfolio(spark: SparkSession, base: str, predictions: DataFrame | N
                         "revenue_at_risk_k double, model_probability double, brief string")
 
 
+def tier_backtest(risk: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """How well the rule-based tiers told who would churn: churn rate, lift, share of churners and lost revenue per tier.
+
+    Customers without an observed outcome are left out. Lift and share are NULL if nobody churned.
+    """
+    left = F.col("churned") == 1
+    tiers = risk.join(outcomes.select("customer_id", "churned"), "customer_id").groupBy("churn_risk_tier").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(left).alias("churned_customers"),
+        F.coalesce(F.sum(F.when(left, F.col("total_amount"))), F.lit(0)).alias("lost_revenue"))
+    whole = tiers.agg(F.sum("customers").alias("__customers"), F.sum("churned_customers").alias("__churned"))
+    rate = F.col("churned_customers") / F.col("customers")
+    return tiers.crossJoin(F.broadcast(whole)).select(
+        "churn_risk_tier", "customers", "churned_customers", rate.alias("churn_rate"),
+        F.when(F.col("__churned") > 0, rate / (F.col("__churned") / F.col("__customers"))).alias("lift"),
+        F.when(F.col("__churned") > 0, F.col("churned_customers") / F.col("__churned")).alias("share_of_churners"), "lost_revenue")
+
+
+def churn_tier_backtest(spark: SparkSession, base: str) -> DataFrame:
+    return conform(tier_backtest(customer360(spark, base), table(spark, base, "churn_outcomes")),
+                   "churn_risk_tier string, customers bigint, churned_customers bigint, churn_rate double, lift double, "
+                   "share_of_churners double, lost_revenue decimal(25,2)")
+
+
 def churn_segment_tier_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Dashboard matrix: customers per latest segment and churn tier, plus revenue at risk of the HIGH tier."""
     risk = customer360(spark, base).join(customers_latest(spark, base).select("customer_id", "segment"),

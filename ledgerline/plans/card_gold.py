@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.aggregates import exact_mean
 from ..operators.cleanse import conform, dedup_latest
 from ..operators.quality import quarantine
 from ..sources.tables import table
@@ -52,7 +53,7 @@ def hourly_volume(spark: SparkSession, base: str) -> DataFrame:
     s = card_silver(spark, base).withColumn("__a", F.abs("amount"))
     out = s.groupBy("event_date", "event_hour", "card_network", "mcc_code").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("__a").alias("total_volume"),
-        F.round(F.avg("__a"), 2).alias("avg_amount"),
+        exact_mean("__a", 2).alias("avg_amount"),
         F.count_distinct("cardholder_token").alias("unique_cardholders"),
         F.round(F.avg("risk_score_raw"), 2).alias("avg_risk_score"))
     return conform(out, "event_date date, event_hour int, card_network string, mcc_code string, txn_count bigint, "

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_upper
 from ..operators import windows
-from ..operators.aggregates import MetricView, distinct_counts, pivot_sum, quantiles
+from ..operators.aggregates import MetricView, distinct_counts, exact_mean, pivot_sum, quantiles
 from ..operators.quality import collation_audit
 from ..operators.cleanse import conform
 from ..operators.joins import anti_join, enrich, star_join
@@ -93,7 +93,7 @@ def category_spend(spark: SparkSession, base: str) -> DataFrame:
     out = df.groupBy("customer_id", "category", _month("txn_ts").alias("month")).agg(
         F.count(F.lit(1)).alias("debit_count"),
         F.sum("abs_amount").alias("total_spend"),
-        F.round(F.avg("abs_amount"), 2).alias("avg_spend"),
+        exact_mean("abs_amount", 2).alias("avg_spend"),
         F.max("abs_amount").alias("max_spend"))
     return conform(out, "customer_id bigint, category string, month date, debit_count bigint, "
                         "total_spend decimal(25,2), avg_spend decimal(19,2), max_spend decimal(15,2)")

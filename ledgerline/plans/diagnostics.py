@@ -65,7 +65,7 @@ def card_rules(spark: SparkSession, base: str) -> tuple[DataFrame, list[Rule]]:
     rules = [
         Rule("id_present", F.col("transaction_id").isNotNull()),
         Rule("amount_nonzero", F.col("amount") != 0),
-        Rule("card_16_digits", F.col("card_number").rlike(r"^[0-9]{16}$")),
+        Rule("card_16_digits", F.col("card_number").rlike(r"^[0-9]{16}\z")),
         Rule("known_mcc", F.col("__known")),
         Rule("valid_type", clean_upper("txn_type").isin("DEBIT", "CREDIT", "REFUND", "REVERSAL")),
         Rule("valid_currency", F.col("currency").isin("USD", "EUR", "GBP")),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import LANDING_MCC_CATEGORIES, map_codes
+from ..operators.aggregates import exact_mean
 from ..operators.cleanse import conform, dedup_latest
 from ..operators.joins import join_on_derived_key
 from ..operators.quality import Rule, apply_expectations, expectation_report
@@ -17,9 +18,9 @@ LANDING_COLUMNS = ["_file_path", "_line_number", "_file_modified", "transaction_
                    "status", "channel"]
 
 # Typed columns of the landing schema and their parse rules.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-RESCUE_RULES = {"txn_date": ("date", r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-                "txn_ts": ("timestamp", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+RESCUE_RULES = {"txn_date": ("date", r"^\d{4}-\d{2}-\d{2}\z", "yyyy-MM-dd"),
+                "txn_ts": ("timestamp", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", "yyyy-MM-dd HH:mm:ss"),
                 "amount": ("decimal(15,2)", AMOUNT_PATTERN, None)}
 
 
@@ -27,9 +28,9 @@ def typed(col: str, kind: str) -> F.Column:
     """Parse landing text; text that does not fit the format gives NULL."""
     c = F.col(col)
     if kind == "date":
-        return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(c, F.lit("yyyy-MM-dd")).cast("date"))
+        return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_timestamp(c, F.lit("yyyy-MM-dd")).cast("date"))
     if kind == "timestamp":
-        return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+        return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"),
                       F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")))
     if kind == "amount":
         return F.when(c.rlike(AMOUNT_PATTERN), c.try_cast("decimal(15,2)"))
@@ -97,7 +98,7 @@ def monthly_cash_flow(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("txn_count"),
         F.sum(F.when(debit, F.col("abs_amount"))).alias("total_debits"),
         F.sum(F.when(~debit, F.col("abs_amount"))).alias("total_credits"),
-        F.round(F.avg("abs_amount"), 2).alias("avg_txn_amount"),
+        exact_mean("abs_amount", 2).alias("avg_txn_amount"),
         F.max("abs_amount").alias("largest_txn"),
         F.count_distinct("mcc_category").alias("unique_categories"))
     out = out.withColumn("net_flow", F.coalesce("total_credits", F.lit(0)) - F.coalesce("total_debits", F.lit(0)))
@@ -116,17 +117,15 @@ def flag_spend_velocity(silver: DataFrame) -> DataFrame:
     The means are a grouped aggregate joined back on the key (partial
     aggregation before the shuffle; a hot key is split by adaptive skew
     handling) rather than a window that sorts each key's rows in one task.
-    Flags compare exact sums, since a decimal mean is rounded.
+    Flags and ratios compare exact sums, since a decimal mean is rounded.
     """
     s = silver.filter(F.col("is_debit"))
     keys = ["customer_id", "mcc_code"]
-    means = s.groupBy(*keys).agg(F.avg("abs_amount").alias("__mean"), F.sum("abs_amount").alias("__sum"),
+    means = s.groupBy(*keys).agg(exact_mean("abs_amount", 2).alias("avg_spend_this_mcc"), F.sum("abs_amount").alias("__sum"),
                                  F.count("abs_amount").cast("decimal(18,0)").alias("__n"))
     joined = s.join(means, [s[k].eqNullSafe(means[k]) for k in keys]).drop(*[means[k] for k in keys])
     out = joined.withColumns({
-        "avg_spend_this_mcc": F.round("__mean", 2),
-        "spend_ratio": F.when(F.col("__mean") == 0, F.lit(None))
-        .otherwise(F.round(F.col("abs_amount") / F.col("__mean"), 1)),
+        "spend_ratio": F.when(F.col("__sum") != 0, F.round(F.col("abs_amount") * F.col("__n") / F.col("__sum"), 1)),
         "velocity_flag": F.when(F.col("abs_amount") * F.col("__n") > 3 * F.col("__sum"), "HIGH")
         .when(F.col("abs_amount") * F.col("__n") > 2 * F.col("__sum"), "MEDIUM").otherwise("NORMAL")})
     return conform(out, "transaction_id string, customer_id string, account_id string, mcc_code string, "

@@ -55,8 +55,8 @@ def payments_silver(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payments_bronze(spark: SparkSession, base: str) -> DataFrame:
-    """Bronze payments; reading it fails as a whole if any row breaks a table constraint."""
-    return guard_constraints(table(spark, base, "payments"), NOT_NULL, payment_checks())
+    """Bronze payments; reading it fails as a whole if any row has an unknown currency or status or a negative amount."""
+    return guard_constraints(table(spark, base, "payments"), [], payment_checks())
 
 
 def payments_medallion(spark: SparkSession, base: str) -> DataFrame:

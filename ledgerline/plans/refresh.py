@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cdc
 from ..operators.quality import duplicate_keys, expectation_report, layer_counts, reconcile_totals
+from ..session import checkpoint_root
 from ..streaming.tables import VersionedTable
 
 
@@ -142,6 +143,18 @@ def churn_model_job(spark: SparkSession, base: str, target: str) -> dict[str, st
                          "gold_at_risk_portfolio": banking.at_risk_portfolio(spark, base, predictions)}, target)
 
 
+def weekly_churn_job(spark: SparkSession, base: str, target: str) -> dict[str, str]:
+    """Train the weekly churn model; save it and write its predictions and held-out metrics."""
+    from . import models
+
+    checkpoint_root(spark)
+    rows = models.weekly_training_set(spark, base).checkpoint()
+    model, metrics = models.fit_weekly_churn(rows)
+    model.save(os.path.join(target, "model"))
+    metric_rows = spark.createDataFrame([(k, float(v)) for k, v in metrics.as_dict().items()], "metric string, value double")
+    return write_layers({"gold_weekly_churn": models.score_weeks(model, rows), "gold_weekly_churn_metrics": metric_rows}, target)
+
+
 def fraud_model_job(spark: SparkSession, base: str, target: str) -> dict[str, str]:
     """Train both fraud models, write per-model metrics, ranked importances and the winner's scores."""
     from . import models

@@ -35,7 +35,7 @@ def string_functions(spark: SparkSession, base: str) -> DataFrame:
         F.length(name).alias("merchant_length"),
         F.contains(F.upper(name), F.lit("MARKET")).alias("is_market"),
         name.like("%.com%").alias("looks_online"),
-        F.col("card_number").rlike(r"^[0-9]{16}$").alias("card_16_digits"),
+        F.col("card_number").rlike(r"^[0-9]{16}\z").alias("card_16_digits"),
         F.regexp_extract(F.col("_source_file"), r"/(\d+)/", 1).alias("file_day"),
         F.regexp_replace(name, r"\s+", " ").alias("merchant_single_spaced"))
 

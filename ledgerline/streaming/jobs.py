@@ -180,7 +180,7 @@ CARD_SILVER_COLUMNS = ["transaction_id", "account_id", "customer_id", "card_numb
 def card_rules(codes: DataFrame) -> tuple[list[Rule], DataFrame]:
     rules = [Rule("transaction_id_present", F.col("transaction_id").isNotNull()),
              Rule("amount_nonzero", F.col("amount") != 0),
-             Rule("card_16_digits", F.col("card_number").rlike(r"^[0-9]{16}$")),
+             Rule("card_16_digits", F.col("card_number").rlike(r"^[0-9]{16}\z")),
              Rule("known_mcc", F.col("__known"))]
     known = codes.select(F.col("mcc_code").alias("__mcc")).distinct().withColumn("__known", F.lit(True))
     return rules, known
