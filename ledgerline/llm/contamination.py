@@ -54,7 +54,7 @@ def benchmark_windows(benchmark: DataFrame, size: int = 10, gram: int = 5, id_co
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, gram: int = 5, id_col: str = "doc_id",
-                  text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+                  text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Word counts of the documents, and where windows of the benchmark occur in them.
 
     Of each window of ``size`` words the smallest hash of ``gram`` consecutive words is its
@@ -66,9 +66,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, gram: i
     A bitmap of fixed size has the benchmark's fingerprints, so few windows of clean
     documents are shuffled; however large the benchmark, none that matches is lost.
 
-    Returns (``doc_id``, ``text_key``, ``n_words``) with a row for each document and
-    (``doc_id``, ``text_key``, ``start``, ``size``, ``item_id``) with a row for each
-    occurrence, places counted in words from 0. ``text_key`` tells apart rows that share an id.
+    Returns (``doc_id``, ``text_key``, ``n_words``) with a row for each document,
+    (``doc_id``, ``text_key``, ``start``, ``size``) with a row for each place where a window
+    of any item occurs, counted in words from 0, and (``doc_id``, ``text_key``, ``item_id``) with
+    the items found. ``text_key`` tells apart rows that share an id. Places and items are found
+    apart, so a phrase that many items share doesn't multiply the places it has in a document.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -94,8 +96,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, gram: i
                          *(StructField(c, ArrayType(LongType())) for c in columns)])
     scanned = rows.mapInArrow(run, schema).checkpoint()
     windows = scanned.filter(F.size("start") > 0).select("doc_id", "text_key", F.inline(F.arrays_zip(*columns)))
-    hits = windows.join(items, KEYS).select("doc_id", "text_key", "start", "size", "item_id")
-    return scanned.select("doc_id", "text_key", "n_words"), hits
+    places = windows.join(items.select(*KEYS).distinct(), KEYS).checkpoint()
+    found = places.select("doc_id", "text_key", *KEYS).distinct().join(items, KEYS).select("doc_id", "text_key", "item_id").distinct()
+    return scanned.select("doc_id", "text_key", "n_words"), places.select("doc_id", "text_key", "start", "size").distinct(), found
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -106,22 +109,23 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     :func:`find_passages`. Null and blank texts have no words and match nothing, as do
     items without words; items without an id hit words but aren't listed.
     """
-    counts, hits = find_passages(docs, benchmark, **options)
+    counts, places, items = find_passages(docs, benchmark, **options)
     document = Window.partitionBy("doc_id", "text_key").orderBy("start", "size")
     reached = F.coalesce(F.max(F.col("start") + F.col("size")).over(document.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     new = F.greatest(F.lit(0), F.col("start") + F.col("size") - F.greatest(reached, "start"))
-    found = (hits.withColumn("new", new).groupBy(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"))
-             .agg(F.sum("new").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items")))
-    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
-    return counts.join(found, same, "left").select(
-        "doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    key = [F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")]
+    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & F.col("text_key").eqNullSafe(F.col("hit_key"))
+    hit = places.withColumn("new", new).groupBy(*key).agg(F.sum("new").alias("n_hit"))
+    held = items.groupBy(*key).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    out = counts.join(hit, same, "left").drop("hit_id", "hit_key").join(held, same, "left")
+    return out.select("doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+                      F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents that have no passage of the benchmark, unchanged."""
-    _, hits = find_passages(docs, benchmark, id_col=id_col, text_col=text_col, **options)
-    hits = hits.select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct()
+    _, places, _ = find_passages(docs, benchmark, id_col=id_col, text_col=text_col, **options)
+    hits = places.select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct()
     same = F.col(id_col).eqNullSafe(F.col("hit_id")) & (F.xxhash64(F.col(text_col).cast("string")) == F.col("hit_key"))
     return docs.join(hits, same, "left_anti")
 

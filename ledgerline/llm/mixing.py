@@ -67,13 +67,13 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
         id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """How many words of each document a mix of the sources takes.
 
-    Each source sends its documents in an order shuffled by a hash of the id, up to
+    Each source sends its documents in an order shuffled by a hash of id and text, up to
     ``most`` times over. A copy's virtual finish time is the words its source has sent
     by its end, divided by the source's target. All copies are sorted by that time and
     the mix ends where it has the words of all targets, so at any point the sources
     stand near their proportions.
 
-    Returns one row for each row of ``docs``: ``id_col``, ``source``, ``size`` (words
+    Returns one row for each row of ``docs``: ``id_col``, ``text_key`` (a hash of the text), ``source``, ``size`` (words
     between white space; null text: 0), ``source_size``, ``target``, ``copies`` and
     ``taken`` (``size`` times ``copies``). Null is a source of its own. Rows that repeat
     an id are documents of their own. Sources are few enough to sort in one task; their
@@ -83,7 +83,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
                         F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-                        F.xxhash64(F.col(id_col).cast("string")).alias("turn")).checkpoint()
+                        F.xxhash64(text).alias("text_key")).withColumn("turn", F.xxhash64(F.col("id").cast("string"), "text_key")).checkpoint()
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most).checkpoint()
     sent = running_sum(sizes, "size", ["source", "turn", "id", "size"], "source").alias("s")
     known = (sent.join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
@@ -102,20 +102,22 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
             .filter(F.col("earlier") + F.col("words") / 2 <= F.col("budget")).agg(F.max("finish").alias("last")))
     taken = sum((F.when(finish(F.lit(c)) <= F.col("last"), 1).otherwise(0) for c in range(most)), F.lit(0))
     return (known.crossJoin(F.broadcast(last)).withColumn("copies", taken.cast("int"))
-            .select(F.col("id").alias(id_col), F.col("source").alias("source"), "size", "source_size", "target", "copies",
+            .select(F.col("id").alias(id_col), "text_key", F.col("source").alias("source"), "size", "source_size", "target", "copies",
                     (F.col("size") * F.col("copies")).alias("taken")))
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents that the mix takes, with ``copies``: how often training reads each.
 
-    Takes the options of :func:`mix`. Rows that repeat an id share the first one's number.
+    Takes the options of :func:`mix`. Documents are told apart by id and text, so those without an id keep
+    numbers of their own; rows equal in both share the largest.
     A column ``copies`` of ``docs`` is replaced.
     """
-    found = mix(docs, id_col=id_col, **options)
-    found = found.groupBy(F.col(id_col).alias("mixed_id")).agg(F.max("copies").alias("mixed_copies")).filter("mixed_copies > 0")
-    return (docs.drop("copies").join(found, F.col(id_col).eqNullSafe(F.col("mixed_id")))
-            .withColumn("copies", F.col("mixed_copies")).drop("mixed_id", "mixed_copies"))
+    found = mix(docs, id_col=id_col, text_col=text_col, **options)
+    found = (found.groupBy(F.col(id_col).alias("mixed_id"), F.col("text_key").alias("mixed_key"))
+             .agg(F.max("copies").alias("mixed_copies")).filter("mixed_copies > 0"))
+    same = F.col(id_col).eqNullSafe(F.col("mixed_id")) & (F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit(""))) == F.col("mixed_key"))
+    return docs.drop("copies").join(found, same).withColumn("copies", F.col("mixed_copies")).drop("mixed_id", "mixed_key", "mixed_copies")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

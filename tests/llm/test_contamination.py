@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from ledgerline.llm.contamination import contamination, drop_contaminated
+from ledgerline.llm.contamination import contamination, drop_contaminated, find_passages
 
 
 def words_of(text):
@@ -54,3 +54,14 @@ def test_passages_and_odd_rows(spark):
     assert sorted((r.doc_id for r in clean.collect()), key=str) == sorted((i for i, _, hit, _ in want if not hit), key=str)
     assert contamination(table.limit(0), bench).count() == 0
     assert contamination(table, bench.limit(0)).filter("n_hit > 0 or size(items) > 0").count() == 0
+
+
+def test_a_phrase_of_many_items_counts_once_for_each_place(spark):
+    """Made-up texts: forty items share twelve words that a document has three times."""
+    phrase = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"{phrase} x {phrase} y {phrase}")], "doc_id long, text string")
+    items = spark.createDataFrame([(i, phrase) for i in range(40)], "item_id int, text string")
+    _, places, found = find_passages(docs, items)
+    assert (places.count(), found.count()) == (9, 40)
+    row = contamination(docs, items).first()
+    assert (row.n_hit, len(row["items"])) == (36, 40)

@@ -58,3 +58,15 @@ def test_mix_and_odd_rows(spark):
     whole = mixed_documents(docs)
     assert whole.columns == [*docs.columns, "copies"]
     assert whole.filter("doc_id < 900 and doc_id <> 5").count() == sum(r.copies > 0 for r in got if r.doc_id not in (None, 5, 2000, 2001))
+
+
+def test_documents_without_ids_meet_their_target(spark):
+    """Made-up documents: one source has no ids, and its texts differ in length."""
+    rng = random.Random(8)
+    rows = [(None if i % 2 else i, " ".join(f"w{rng.random()}" for _ in range(rng.randint(1, 80))), "ab"[i % 2]) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    target = {r.source: r.target for r in mix(docs).select("source", "target").distinct().collect()}
+    taken = dict.fromkeys(target, 0)
+    for r in mixed_documents(docs).collect():
+        taken[r.source] += r.copies * len(r.text.split())
+    assert all(abs(taken[s] - target[s]) <= 160 for s in target)
