@@ -188,44 +188,50 @@ def parse_json_feed(df: DataFrame, body: str, fields: Mapping[str, str], keep: l
     return df.select(*keep, *[c.alias(n) for n, c in cols.items()], obj_ok.alias(ok_col))
 
 
+#: Size of a data file that scans read well.
+FILE_BYTES = 256 * 1024 * 1024
+
+
+def hilbert(x: Column, y: Column, bits: int) -> Column:
+    """The place of a cell on a Hilbert curve over ``2**bits`` x ``2**bits`` cells; neighbours on the curve are neighbours in both."""
+    top = (1 << bits) - 1
+
+    def step(at: Column, side: Column) -> Column:
+        right, up = at["x"].bitwiseAND(side) > 0, at["y"].bitwiseAND(side) > 0
+        quarter = F.when(right & up, 2).when(right, 3).when(up, 1).otherwise(0)
+        # the lower quarters are turned, so that the curve enters and leaves them at the right corner
+        turned_x = F.when(up, at["x"]).when(right, top - at["y"]).otherwise(at["y"])
+        turned_y = F.when(up, at["y"]).when(right, top - at["x"]).otherwise(at["x"])
+        return F.struct((at["d"] + quarter * side * side).cast("long").alias("d"), turned_x.cast("long").alias("x"), turned_y.cast("long").alias("y"))
+
+    start = F.struct(F.lit(0).cast("long").alias("d"), x.cast("long").alias("x"), y.cast("long").alias("y"))
+    return F.aggregate(F.array(*[F.lit(1 << b).cast("long") for b in reversed(range(bits))]), start, step, lambda at: at["d"])
+
+
 def write_clustered(df: DataFrame, path: str, cols: list[str], num_files: int | None = None,
-                    zorder: tuple[str, str] | None = None, bits: int = 10) -> str:
-    """Rewrite as few large files range-partitioned and sorted by ``cols`` so scans skip data.
+                    along: tuple[str, str] | None = None, bits: int = 6) -> str:
+    """Rewrite as files of about ``FILE_BYTES``, range-partitioned and sorted by ``cols`` so scans skip data.
 
-    With ``zorder`` the two columns (numeric or timestamp) are scaled into
-    ``2**bits`` buckets between their minimum and maximum (a one-row
-    aggregate) and bit-interleaved into a Z-value, giving locality on both
-    columns at once.
+    With ``along`` rows follow a Hilbert curve over two columns (numbers or times) instead, so a filter on either
+    one skips most files. Each is first ranked into ``2**bits`` groups of equal size, so skewed values spread as well.
     """
-    n = num_files or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    out = df
-    order = cols
-    if zorder:
-        a, b = zorder
-
-        def num(c: str) -> Column:
-            t = dict(df.dtypes)[c]
-            return F.unix_micros(F.col(c)).cast("double") if t.startswith("timestamp") else F.col(c).cast("double")
-
-        span = df.agg(F.min(num(a)).alias("__amin"), F.max(num(a)).alias("__amax"),
-                      F.min(num(b)).alias("__bmin"), F.max(num(b)).alias("__bmax"))
-        top = float((1 << bits) - 1)
-
-        def bucket(c: str, lo: str, hi: str) -> Column:
-            width = F.greatest(F.col(hi) - F.col(lo), F.lit(1e-9))
-            return F.coalesce(F.floor((num(c) - F.col(lo)) / width * top), F.lit(0)).cast("bigint")
-
-        out = out.crossJoin(F.broadcast(span)).withColumns({
-            "__za": bucket(a, "__amin", "__amax"), "__zb": bucket(b, "__bmin", "__bmax")}) \
-            .drop("__amin", "__amax", "__bmin", "__bmax")
-        z = F.lit(0).cast("bigint")
-        for i in range(bits):
-            z = z.bitwiseOR(F.shiftleft(F.col("__za").bitwiseAND(F.lit(1 << i)).cast("bigint"), i)) \
-                .bitwiseOR(F.shiftleft(F.col("__zb").bitwiseAND(F.lit(1 << i)).cast("bigint"), i + 1))
-        out = out.withColumn("__z", z)
-        order = ["__z"]
-    out = out.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    out = out.drop("__za", "__zb", "__z")
+    from ..operators.joins import estimated_bytes
+
+    n = num_files or max(1, -(-(estimated_bytes(df) or 0) // FILE_BYTES))
+    out, order = df, cols
+    if along:
+        kinds = dict(df.dtypes)
+        numbers = [F.unix_micros(c) if kinds[c].startswith("timestamp") else F.col(c).cast("double") for c in along]
+        shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+        limits = df.agg(*[F.percentile_approx(v, shares).alias(f"__limits{i}") for i, v in enumerate(numbers)])
+
+        def rank(limits: str, value: Column) -> Column:
+            return F.when(value.isNull(), 0).otherwise(F.size(F.filter(limits, lambda limit: limit < value)))
+
+        place = hilbert(*[rank(f"__limits{i}", v) for i, v in enumerate(numbers)], bits)
+        out = out.crossJoin(F.broadcast(limits)).withColumn("__place", place).drop("__limits0", "__limits1")
+        order = ["__place", *along]
+    out = out.repartitionByRange(n, *order).sortWithinPartitions(*order).drop("__place")
     out.write.mode("errorifexists").parquet(path)
     return path
 

@@ -92,29 +92,30 @@ class StreamRun:
 # ---------------------------------------------------------------- bronze append
 
 def card_bronze_append(spark: SparkSession, source: str, run_dir: StreamRun,
-                       interval: str | None = None, max_files: int | None = None, writers: int = 8) -> list[dict]:
+                       interval: str | None = None, max_files: int | None = None) -> list[dict]:
     """Append landed card files into a bronze table partitioned by UTC ingest date, exactly once.
 
-    The file sink's commit log and the checkpoint make a restart or replay
-    append nothing twice.  Returns rows per micro-batch.
+    The checkpoint says which files are done, and a batch that runs again replaces its own
+    earlier attempt.  A day gets one file per batch, and several only if it is large.
+    Returns rows per micro-batch; :func:`card_bronze_table` reads the table.
     """
-    # up to ``writers`` tasks for each ingestion date and batch: few large files rather than
-    # one small file per (task, date) pair, and no day in a single task
-    stream = stream_files(spark, source, max_files=max_files, lineage=False) \
-        .withColumn("ingestion_date", F.to_date("_ingest_ts"))\
-        .repartition("ingestion_date", F.pmod(F.xxhash64("transaction_id"), F.lit(writers)))
-    writer = (stream.writeStream.format("parquet").partitionBy("ingestion_date")
-              .option("checkpointLocation", run_dir.path("checkpoint"))
-              .option("path", run_dir.path("bronze")))
+    bronze = BatchLog(run_dir.path("bronze"))
+    stream = stream_files(spark, source, max_files=max_files, lineage=False).withColumn("ingestion_date", F.to_date("_ingest_ts"))
+    writer = (stream.writeStream.option("checkpointLocation", run_dir.path("checkpoint"))
+              .foreachBatch(lambda df, bid: bronze.write(df, bid, partition_by=["ingestion_date"])))
     return run(_trigger(writer, interval).start(), interval)
 
 
+def card_bronze_table(spark: SparkSession, run_dir: StreamRun) -> DataFrame | None:
+    return BatchLog(run_dir.path("bronze")).read(spark)
+
+
 def card_bronze_stream_append(spark: SparkSession, base: str) -> DataFrame:
     from ..sources.tables import table_path
 
     run_dir = StreamRun.fresh(spark, "card_bronze")
     card_bronze_append(spark, table_path(base, "card_txns"), run_dir)
-    return spark.read.parquet(run_dir.path("bronze")).select(
+    return card_bronze_table(spark, run_dir).select(
         "transaction_id", "account_id", "txn_ts", "amount", "_ingest_ts", "_source_file", "ingestion_date")
 
 

@@ -332,7 +332,7 @@ def test_clustered_rewrite_keeps_the_bag(spark, sf0001, tmp_path):
     back = spark.read.parquet(path)
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
     zpath = str(tmp_path / "z")
-    write_clustered(raw, zpath, [], num_files=4, zorder=("account_id", "txn_ts"))
+    write_clustered(raw, zpath, [], num_files=4, along=("account_id", "txn_ts"))
     assert spark.read.parquet(zpath).count() == raw.count()
 
 

@@ -112,10 +112,14 @@ def test_bronze_append_is_exactly_once(spark, sf0001, tmp_path):
     jobs.card_bronze_append(spark, landing, run)
     replay = jobs.card_bronze_append(spark, landing, run)
     assert sum(p["numInputRows"] for p in replay) == 0
-    bronze = spark.read.parquet(run.path("bronze"))
+    bronze = jobs.card_bronze_table(spark, run)
     cols = ["transaction_id", "_ingest_ts", "amount", "_source_file"]
     assert rows(bronze, cols) == rows(table(spark, sf0001, "card_txns"), cols)
     assert bronze.filter(F.col("ingestion_date") != F.to_date("_ingest_ts")).count() == 0
+    # one file for each day of a batch, as no day is large
+    files = [f for _, _, names in os.walk(run.path("bronze")) for f in names if f.endswith(".parquet")]
+    days = bronze.select("ingestion_date", F.regexp_extract(F.col("_metadata.file_path"), "/b=([0-9]+)", 1)).distinct().count()
+    assert len(files) == days
 
 
 def test_cleanse_stream_keeps_copies_and_maps_codes(spark, sf0001):
