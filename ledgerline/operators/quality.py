@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from .rows import top_k
 
 
@@ -215,6 +216,52 @@ def reconcile_rows(source: DataFrame, target: DataFrame, keys: list[str], cols:
                     F.when(result == "MISMATCH", diffs).otherwise(F.array().cast("array<string>")).alias("diff_columns"))
 
 
+def _key_range(keys: list[str], bits: int) -> Column:
+    """One of ``2 ** bits`` ranges of hashed keys, or -1 if a key is NULL."""
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return F.when(present, F.shiftrightunsigned(F.xxhash64(*keys), 64 - bits)).otherwise(F.lit(-1))
+
+
+def differing_ranges(source: DataFrame, target: DataFrame, keys: list[str], cols: list[str], bits: tuple[int, ...] = (10, 20)) -> DataFrame:
+    """The ranges of hashed keys (``key_range``, of ``2 ** bits[-1]``) in which two tables differ, and -1 for NULL keys.
+
+    Each table is summed up in ``2 ** bits[0]`` ranges first. The next level splits only the ranges whose
+    row counts or 128-bit checksums differ.
+    """
+    checkpoint_root(source.sparkSession)
+    values = [*keys, *cols]
+    # the hash of a row skips NULLs, so their places are hashed too
+    hashes = [F.xxhash64(F.lit(seed), *values, *[F.isnull(v) for v in values]) for seed in (0, 1)]
+    sums = [F.lit(1), *[part for h in hashes for part in (h.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]]
+    names = [f"sum_{i}" for i in range(len(sums))]
+    found, above = None, 0
+    for level in bits:
+        sides = []
+        for sign, rows in ((1, source), (-1, target)):
+            rows = rows.select(*values)
+            if found is not None:
+                rows = rows.join(F.broadcast(found), _key_range(keys, above) == F.col("key_range"), "left_semi")
+            sides.append(rows.groupBy(_key_range(keys, level).alias("key_range"))
+                         .agg(*[(F.sum(x) * sign).alias(n) for x, n in zip(sums, names)]))
+        net = sides[0].unionByName(sides[1]).groupBy("key_range").agg(*[F.sum(n).alias(n) for n in names])
+        unequal = reduce(lambda a, b: a | b, [F.col(n) != 0 for n in names])
+        found, above = net.filter(unequal & (F.col("key_range") >= 0)).select("key_range").checkpoint(), level
+    return found.unionByName(source.sparkSession.range(1).select(F.lit(-1).cast("bigint").alias("key_range")))
+
+
+def reconcile_stored(source: DataFrame, target: DataFrame, keys: list[str], cols: list[str], bits: tuple[int, ...] = (10, 20)) -> DataFrame:
+    """:func:`reconcile_rows` for two stored tables that hardly differ: only rows in differing key ranges are shuffled.
+
+    Both tables are read once for each level of checksums and once more for the result, so this pays where
+    scans are cheap and shuffles aren't. ``keys`` identify a row on each side. At most ``2 ** bits[-1]`` ranges are broadcast.
+    """
+    differing = F.broadcast(differing_ranges(source, target, keys, cols, bits))
+    place = _key_range(keys, bits[-1]) == F.col("key_range")
+    equal = source.join(differing, place, "left_anti").select(
+        *keys, F.lit("MATCH").alias("result"), F.array().cast("array<string>").alias("diff_columns"))
+    return equal.unionByName(reconcile_rows(source.join(differing, place, "left_semi"), target.join(differing, place, "left_semi"), keys, cols))
+
+
 def compare_tables(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Rows, columns, distinct keys, duplicate-key groups and one-sided keys of two tables."""
     def side(df: DataFrame, other: DataFrame, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators.cleanse import conform
 from ..session import use_utc
-from ..sources.files import read_current, rescue_malformed, write_table
+from ..sources.files import add_ingest_metadata, append_unread_files, read_current, read_source, rescue_malformed, write_table
 from .landing import RESCUE_RULES
 
 #: Columns of the files in order; older files end before the last one.
@@ -87,3 +87,21 @@ def land_csv_files(spark: SparkSession, source: str, target: str) -> DataFrame:
     write_table(records.filter("outcome = 'silver'").select(*CSV_COLUMNS, *lineage), os.path.join(target, "silver"), "overwrite")
     return conform(records, "source_file string, line_number bigint, transaction_id string, txn_date date, txn_ts timestamp, "
                             "amount decimal(15,2), outcome string")
+
+
+def bulk_load_csv(spark: SparkSession, source: str, target: str, batch: str, force: bool = False) -> DataFrame:
+    """Append the CSV files below ``source`` that ``target`` doesn't hold to its raw table, with file, batch and ingest time.
+
+    Returns one row for each loaded file: its rows, the first and last ``txn_ts`` and when it was loaded.
+    """
+    use_utc(spark)
+    schema = ", ".join(f"{c} string" for c in CSV_COLUMNS)
+    options = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
+
+    def read(paths: list[str]) -> DataFrame:
+        return add_ingest_metadata(read_source(spark, paths, "csv", schema, options), "core_banking", batch, files=True)
+
+    rows = append_unread_files(spark, source, target, read, force)
+    return rows.groupBy("_file_path", "_batch_id").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("txn_ts").alias("first_txn_ts"), F.max("txn_ts").alias("last_txn_ts"),
+        F.max("_ingest_ts").alias("loaded_ts"))

@@ -9,8 +9,9 @@ from ..operators.cleanse import conform, dedup_latest
 from ..operators.generate import inject_defects as inject
 from ..operators.generate import skewed_keys
 from ..operators.quality import (Rule, constraint_report, guard_constraints, layer_counts, reconcile_rows,
-                                 reconcile_totals)
+                                 reconcile_stored, reconcile_totals)
 from ..operators.rows import top_k
+from ..session import scratch_path
 from ..sources.tables import table
 from .silver import payments_first, payments_latest
 
@@ -29,6 +30,7 @@ def payment_checks() -> list[Rule]:
 
 SILVER_COLUMNS = ("txn_id string, account_id bigint, merchant_id bigint, event_ts timestamp, "
                   "amount decimal(18,2), currency string, status string, ingest_ts timestamp")
+STATE_COLUMNS = ["account_id", "merchant_id", "event_ts", "amount", "currency", "status", "payment_type", "processor"]
 GOLD_COLUMNS = ("event_date date, merchant_id bigint, currency string, txn_count bigint, "
                 "total_amount decimal(38,2), approved_count bigint, declined_count bigint, "
                 "review_count bigint, decline_rate decimal(5,4)")
@@ -85,8 +87,24 @@ def reconcile_layer_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reconcile_payment_rows(spark: SparkSession, base: str) -> DataFrame:
-    cols = ["account_id", "merchant_id", "event_ts", "amount", "currency", "status", "payment_type", "processor"]
-    out = reconcile_rows(payments_first(spark, base), payments_latest(spark, base), ["txn_id"], cols)
+    out = reconcile_rows(payments_first(spark, base), payments_latest(spark, base), ["txn_id"], STATE_COLUMNS)
+    return conform(out, "txn_id string, result string, diff_columns array<string>")
+
+
+def payment_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Payments that the feed's last day added or changed, with the columns that differ.
+
+    The states before and after that day are written as tables, one for each nightly run, and compared by checksums.
+    Rows without an ingest time count as older than the last day.
+    """
+    feed = table(spark, base, "payments")
+    last_day = feed.agg(F.to_date(F.max("ingest_ts")).alias("last_day"))
+    earlier = feed.crossJoin(F.broadcast(last_day)).filter(F.coalesce(F.col("ingest_ts") < F.col("last_day"), F.lit(True)))
+    states, root = [], scratch_path(spark, "payment-states")
+    for name, rows in (("before", earlier.drop("last_day")), ("after", feed)):
+        dedup_latest(rows, ["txn_id"], [F.desc("ingest_ts")]).select("txn_id", *STATE_COLUMNS).write.parquet(f"{root}/{name}")
+        states.append(spark.read.parquet(f"{root}/{name}"))
+    out = reconcile_stored(*states, ["txn_id"], STATE_COLUMNS).filter("result != 'MATCH'")
     return conform(out, "txn_id string, result string, diff_columns array<string>")
 
 

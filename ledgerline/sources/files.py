@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ..operators.rows import ordered_row_numbers
 
 
-def read_source(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | StructType | None = None,
+def read_source(spark: SparkSession, path: str | list[str], fmt: str = "parquet", schema: str | StructType | None = None,
                 options: Mapping[str, str] | None = None) -> DataFrame:
     """Batch scan of Parquet, CSV (header, date format, null token) or JSON files, or a table name."""
     if fmt == "table":
@@ -101,6 +102,32 @@ def load_new_files(rows: DataFrame, target: DataFrame | None, path_col: str = "_
     return rows.join(loaded, path_col, "left_anti")
 
 
+def append_unread_files(spark: SparkSession, source: str, target: str, read: Callable[[list[str]], DataFrame],
+                        force: bool = False) -> DataFrame:
+    """Append the files below ``source`` that ``target`` hasn't loaded yet, and return all its rows.
+
+    ``read`` gets the paths of the new files only, so no loaded file is opened again; with ``force`` it gets all.
+    ``<target>/files`` lists the loaded files and is written last. A load that fails before that is
+    repeated by the next one, whose rows replace what it left. A file that changes under the same path isn't read again.
+    """
+    from ..streaming.tables import BatchLog
+
+    rows, listed = BatchLog(f"{target}/rows"), BatchLog(f"{target}/files")
+    # without its content column this source lists files and opens none
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source).select("path", "length", "modificationTime")
+    loaded, number = listed.read(spark, batch="load"), 0
+    if loaded is not None:
+        number = loaded.agg(F.max("load")).first()[0] + 1
+        found = found if force else found.join(loaded.select("path"), "path", "left_anti")
+    # reading a set of files takes their paths to the driver in any case
+    paths = [r[0] for r in found.select("path").orderBy("path").toLocalIterator()]
+    if paths:
+        new = spark.createDataFrame([(p,) for p in paths], "path string")
+        rows.write(read([re.sub(r"([\\\[\]{}*?])", r"\\\1", p) for p in paths]), number)
+        listed.write(found.join(new, "path", "left_semi"), number)
+    return rows.read(spark, before=number + bool(paths))
+
+
 def rescue_malformed(df: DataFrame, rules: Mapping[str, tuple[str, str, str | None]],
                      rescue_col: str = "_rescued_data") -> DataFrame:
     """Type text columns against a schema; keep unparsable raw text in a rescue map.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -16,10 +17,11 @@ from ledgerline.operators import cdc
 from ledgerline.operators.joins import anti_join, not_in
 from ledgerline.operators.privacy import (CUSTOMER_CONTACT_MASKS, RowFilterPolicy, apply_column_masks,
                                           apply_row_filter)
-from ledgerline.operators.quality import (ExpectationFailed, Rule, apply_expectations, enforce_constraints,
-                                          guard_constraints, partition_skew, profile, reconcile_rows)
+from ledgerline.operators.quality import (ExpectationFailed, Rule, apply_expectations, differing_ranges, enforce_constraints,
+                                          guard_constraints, partition_skew, profile, reconcile_rows, reconcile_stored)
 from ledgerline.operators.rows import ordered_row_numbers, sample_by_key_hash, split_ordered
 from ledgerline.operators.scd_dates import apply_scd2_hash
+from ledgerline.operators.text import posting_lists, reachable_chunks, tfidf_top_k
 from ledgerline.plans import banking, cards, customers, landing, payments, policy
 from ledgerline.sources.files import evolve_schema, load_new_files
 from ledgerline.sources.tables import table
@@ -374,3 +376,42 @@ def test_conditional_rates_and_label_fallback(spark):
     train, test = label_and_split(scores, F.lit(False), "id", F.col("score"))
     labels = [r["label"] for r in train.unionByName(test).collect()]
     assert 0 < sum(labels) < len(labels) and train.count() + test.count() == 100
+
+
+def test_stored_tables_shuffle_only_ranges_that_differ(spark):
+    columns = "k bigint, a bigint, b string"
+    rows = [(i, i % 7 or None, str(i)) for i in range(3000)]
+    other = [(k, a, b) if k != 40 else (k, int(b), None) for k, a, b in rows if k != 41] + [(5000, 1, "new"), (None, 1, "x")]
+    s, t = spark.createDataFrame(rows + [(None, 1, "x")], columns), spark.createDataFrame(other, columns)
+    show = lambda df: sorted(((r.k, r.result, r.diff_columns) for r in df.collect()), key=str)
+    assert show(reconcile_stored(s, t, ["k"], ["a", "b"], bits=(4, 12))) == show(reconcile_rows(s, t, ["k"], ["a", "b"]))
+    assert differing_ranges(s, t, ["k"], ["a", "b"], bits=(4, 12)).count() == 4  # three keys and the NULL key
+    assert show(reconcile_stored(s.limit(0), t.limit(0), ["k"], ["a", "b"])) == []
+    # values that moved to another column hash alike if NULLs are skipped
+    moved = [spark.createDataFrame([r], "k int, a int, b int") for r in ((1, None, 5), (1, 5, None))]
+    assert reconcile_stored(*moved, ["k"], ["a", "b"]).first().diff_columns == ["a", "b"]
+
+
+def test_common_tokens_do_not_pair_all_questions_with_all_chunks(spark):
+    """Made-up texts: nearly every chunk has the word account, and each question asks for it and a rarer word."""
+    rng = random.Random(5)
+    texts = [("account " * rng.randint(1, 3) if i % 40 else "") + " ".join(f"w{int(rng.random() ** 2 * 60)}" for _ in range(6)) for i in range(400)]
+    asked = [f"account w{i}" for i in range(50)] + ["account", "w1 w2 w3 account", "w59 w59", "unknown", ""]
+    chunks = spark.createDataFrame(list(enumerate(texts)), "c int, text string")
+    questions = spark.createDataFrame(list(enumerate(asked)), "q int, words string")
+    df = Counter(t for x in texts for t in set(x.split()))
+    vector = lambda x: {t: n * math.log(len(texts) / df[t]) for t, n in Counter(x.split()).items() if t in df}
+    length = lambda v: math.sqrt(sum(x * x for x in v.values())) or 1
+    vectors = [vector(x) for x in texts]
+    got = {}
+    for r in tfidf_top_k(chunks, ["c"], "text", questions, "q", "words").orderBy("rank").collect():
+        got.setdefault(r.q, []).append((r.c, r.score))
+    for q, x in enumerate(asked):
+        v = vector(x)
+        scores = [sum(w * c.get(t, 0) for t, w in v.items()) / length(v) / length(c) for c in vectors]
+        assert [s for _, s in got[q]] == pytest.approx(sorted(scores, reverse=True)[:3])
+        assert [scores[c] for c, _ in got[q]] == pytest.approx([s for _, s in got[q]])
+    postings, idf = posting_lists(chunks, ["c"], "text")
+    words = questions.filter("q < 50").select("q", F.explode(F.split("words", " ")).alias("token")).join(idf, "token")
+    shares = words.join(words.groupBy("q").agg(F.sqrt(F.sum(F.col("idf") ** 2)).alias("n")), "q").select("q", "token", (F.col("idf") / F.col("n")).alias("share"))
+    assert reachable_chunks(shares, postings, "q", ["c"], 3).count() < 50 * 400 / 20

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.privacy import register_sql_functions
 from ledgerline.plans import engagement
-from ledgerline.sources.files import (add_ingest_metadata, file_profile, parse_json_feed, read_current, read_source,
+from ledgerline.sources.files import (add_ingest_metadata, append_unread_files, file_profile, parse_json_feed, read_current, read_source,
                                       read_text_csv, read_with_hints, write_table)
 from ledgerline.sources.tables import table
+from ledgerline.streaming.tables import BatchLog
 
 
 def write_csv(folder, name, text):
@@ -91,3 +92,28 @@ def test_intervention_outcomes_keep_numbering(spark, sf0001):
     assert row["queue_no"] == first["queue_no"] and row["intervention_result"] == "retained"
     summary = engagement.outcome_summary(updated)
     assert summary.count() >= 1
+
+
+def test_loaded_files_are_not_opened_again(spark, tmp_path):
+    source, target = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    opened = []
+
+    def read(paths):
+        opened.append(len(paths))
+        return spark.read.schema("a string").csv(paths)
+
+    load = lambda **options: sorted(r.a for r in append_unread_files(spark, str(source), target, read, **options).collect())
+    (source / "one [1] {x}*.csv").write_text("1\n2\n")
+    assert load() == ["1", "2"]
+    (source / "one [1] {x}*.csv").write_text("9\n9\n")  # stays unread
+    (source / "two 20%.csv").write_text("3\n")
+    assert load() == ["1", "2", "3"]
+    assert load() == ["1", "2", "3"]
+    # rows of a load that never got to the list of files give way to the next load
+    BatchLog(f"{target}/rows").write(spark.createDataFrame([("lost",)], "a string"), 2)
+    assert load() == ["1", "2", "3"]
+    (source / "three.csv").write_text("4\n")
+    assert load() == ["1", "2", "3", "4"]
+    assert load(force=True) == sorted(["1", "2", "3", "4", "9", "9", "3", "4"])
+    assert opened == [1, 1, 1, 3]
