@@ -411,7 +411,7 @@ def test_common_tokens_do_not_pair_all_questions_with_all_chunks(spark):
         scores = [sum(w * c.get(t, 0) for t, w in v.items()) / length(v) / length(c) for c in vectors]
         assert [s for _, s in got[q]] == pytest.approx(sorted(scores, reverse=True)[:3])
         assert [scores[c] for c, _ in got[q]] == pytest.approx([s for _, s in got[q]])
-    postings, idf = posting_lists(chunks, ["c"], "text")
-    words = questions.filter("q < 50").select("q", F.explode(F.split("words", " ")).alias("token")).join(idf, "token")
-    shares = words.join(words.groupBy("q").agg(F.sqrt(F.sum(F.col("idf") ** 2)).alias("n")), "q").select("q", "token", (F.col("idf") / F.col("n")).alias("share"))
+    postings, entries = posting_lists(chunks, ["c"], "text")
+    words = questions.filter("q < 50").select("q", F.explode(F.split("words", " ")).alias("token")).join(entries, "token")
+    shares = words.join(words.groupBy("q").agg(F.sqrt(F.sum(F.col("idf") ** 2)).alias("n")), "q").withColumn("share", F.col("idf") / F.col("n"))
     assert reachable_chunks(shares, postings, "q", ["c"], 3).count() < 50 * 400 / 20
