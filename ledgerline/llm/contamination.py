@@ -15,42 +15,36 @@ from ..sources.tables import table
 from .bitmaps import hash_bitmap, in_bitmap
 from .words import ALPHANUMERIC, BASES, Words, lists, slices, window_hashes, sliding_argmin
 
-#: What a window is matched by: its length, fingerprint and 128 bits of hash of all its words.
-KEYS = ["size", "fingerprint", "a", "b"]
+#: What a window is compared by: its length and 128 bits of hash of all its words.
+KEYS = ["size", "a", "b"]
 
 
-def _fingerprints(hashes: np.ndarray, start: np.ndarray, size: int, gram: int) -> np.ndarray:
-    """The smallest hash of ``gram`` consecutive words in each window of ``size`` words."""
+def _fingerprints(hashes: np.ndarray, start: np.ndarray, size: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place and hash of the ``gram`` consecutive words with the smallest hash in each window of ``size`` words."""
+    gram = min(gram, size)
     grams = window_hashes(hashes, np.arange(max(0, len(hashes) - gram + 1)), gram)
-    return grams[sliding_argmin(grams, size - gram + 1)[start]] if len(start) else np.zeros(0, np.uint64)
-
-
-def _windows(words: Words, hashes: np.ndarray, start: np.ndarray, size: int, gram: int, known: np.ndarray | None) -> list[np.ndarray]:
-    prints = _fingerprints(hashes, start, size, min(gram, size))
-    if known is not None:
-        hit = in_bitmap(known, prints)
-        start, prints = start[hit], prints[hit]
-    text = words.text[start]
-    return [text, start - words.first[text], np.full(len(start), size), prints,
-            *(window_hashes(hashes, start, size, base) for base in BASES)]
+    place = sliding_argmin(grams, size - gram + 1)[start] if len(start) else np.zeros(0, np.int64)
+    return place, grams[place]
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = 10, gram: int = 5, id_col: str = "item_id",
                       text_col: str = "text") -> DataFrame:
-    """All windows of ``size`` words of the items (``item_id`` and the match keys); a shorter item is one window."""
+    """All windows of ``size`` words of the items, each with its fingerprint; a shorter item is one window."""
     items = benchmark.select(F.col(id_col).cast("string").alias("item_id"), F.col(text_col).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = Words(batch.column("text"), ALPHANUMERIC, lower=True)
             hashes, counts = words.hashes(), words.counts()
-            found = [_windows(words, hashes, words.windows(size), size, gram, None)]
-            found += [_windows(words, hashes, words.first[:-1][counts == n], n, gram, None) for n in set(counts[(counts > 0) & (counts < size)])]
-            text, _, *keys = (np.concatenate(c) for c in zip(*found))
+            starts = {size: words.windows(size)} | {n: words.first[:-1][counts == n] for n in set(counts[(counts > 0) & (counts < size)])}
+            found = [[words.text[start], _fingerprints(hashes, start, n, gram)[1], np.full(len(start), n),
+                      *(window_hashes(hashes, start, n, base) for base in BASES)] for n, start in starts.items()]
+            text, *keys = (np.concatenate(c) for c in zip(*found))
             yield pa.RecordBatch.from_arrays([batch.column("item_id").take(pa.array(text)),
-                                              *(pa.array(k.astype(np.int64)) for k in keys)], ["item_id", *KEYS])
+                                              *(pa.array(k.astype(np.int64)) for k in keys)], ["item_id", "fingerprint", *KEYS])
 
-    return items.mapInArrow(run, StructType([items.schema["item_id"], *(StructField(k, LongType()) for k in KEYS)])).distinct()
+    fields = [StructField(k, LongType()) for k in ("fingerprint", *KEYS)]
+    return items.mapInArrow(run, StructType([items.schema["item_id"], *fields])).distinct()
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, gram: int = 5, id_col: str = "doc_id",
@@ -59,11 +53,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, gram: i
 
     Of each window of ``size`` words the smallest hash of ``gram`` consecutive words is its
     fingerprint. Equal windows have equal fingerprints, so every shared span of ``size``
-    words is found. Documents and items are joined on fingerprints, and a hit is
-    extended to the whole window by 128 bits of hash. Items shorter than ``size`` words
-    are matched whole.
+    words is found. Neighbouring windows mostly share one, which is kept once, with its place.
+    Documents and items are joined on fingerprints. Only hits are extended to the windows
+    around them, which are compared by 128 bits of hash. Items shorter than ``size`` words are matched whole.
 
-    A bitmap of fixed size has the benchmark's fingerprints, so few windows of clean
+    A bitmap of fixed size has the benchmark's fingerprints, so few fingerprints of clean
     documents are shuffled; however large the benchmark, none that matches is lost.
 
     Returns (``doc_id``, ``text_key``, ``n_words``) with a row for each document,
@@ -79,23 +73,37 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10, gram: i
     known = spark.sparkContext.broadcast(hash_bitmap(items, "fingerprint"))
     text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    columns = ["start", *KEYS]
+    columns = {"start": LongType(), "size": LongType(), "fingerprint": LongType(), "a": ArrayType(LongType()), "b": ArrayType(LongType())}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = Words(batch.column("text"), ALPHANUMERIC, lower=True)
             hashes = words.hashes()
-            found = [np.concatenate(c) for c in zip(*(_windows(words, hashes, words.windows(n), n, gram, known.value) for n in sizes))]
-            order = np.argsort(found[0], kind="stable")
-            counts = np.bincount(found[0], minlength=batch.num_rows)
+            text, found = [], []
+            for n in sizes:
+                start = words.windows(n)
+                place, prints = _fingerprints(hashes, start, n, gram)
+                hit = in_bitmap(known.value, prints)
+                start, place, prints = start[hit], place[hit], prints[hit]
+                first = np.flatnonzero(np.diff(place, prepend=-1))  # windows with the same fingerprint follow each other
+                around = np.diff(np.append(first, len(start)))
+                text.append(words.text[start[first]])
+                found.append([pa.array((start[first] - words.first[text[-1]]).astype(np.int64)), pa.array(np.full(len(first), n, np.int64)),
+                              pa.array(prints[first].view(np.int64)),
+                              *(lists(around, pa.array(window_hashes(hashes, start, n, base).view(np.int64))) for base in BASES)])
+            text = np.concatenate(text)
+            order, counts = pa.array(np.argsort(text, kind="stable")), np.bincount(text, minlength=batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(words.counts().astype(np.int64)),
-                 *(lists(counts, pa.array(c[order].astype(np.int64))) for c in found[1:])], ["doc_id", "text_key", "n_words", *columns])
+                 *(lists(counts, pa.concat_arrays(c).take(order)) for c in zip(*found))], ["doc_id", "text_key", "n_words", *columns])
 
     schema = StructType([rows.schema["doc_id"], rows.schema["text_key"], StructField("n_words", LongType()),
-                         *(StructField(c, ArrayType(LongType())) for c in columns)])
+                         *(StructField(c, ArrayType(t)) for c, t in columns.items())])
     scanned = rows.mapInArrow(run, schema).checkpoint()
-    windows = scanned.filter(F.size("start") > 0).select("doc_id", "text_key", F.inline(F.arrays_zip(*columns)))
+    prints = scanned.filter(F.size("start") > 0).select("doc_id", "text_key", F.inline(F.arrays_zip(*columns)))
+    hits = prints.join(items.select("size", "fingerprint").distinct(), ["size", "fingerprint"])
+    windows = hits.select("doc_id", "text_key", "size", "start", F.posexplode(F.arrays_zip("a", "b")).alias("offset", "hash"))
+    windows = windows.select("doc_id", "text_key", (F.col("start") + F.col("offset")).alias("start"), "size", "hash.a", "hash.b")
     places = windows.join(items.select(*KEYS).distinct(), KEYS).checkpoint()
     found = places.select("doc_id", "text_key", *KEYS).distinct().join(items, KEYS).select("doc_id", "text_key", "item_id").distinct()
     return scanned.select("doc_id", "text_key", "n_words"), places.select("doc_id", "text_key", "start", "size").distinct(), found
