@@ -103,8 +103,6 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n"), F.bit_and("fingerprint").alias("all"), F.bit_or("fingerprint").alias("any"))
               .filter((F.col("n") > 2) | ((F.col("n") == 2) & (_distance(F.col("all"), F.col("any")) <= max_bits))))
     candidates = halves.join(useful, "variant", "left_semi").select("fingerprint").distinct()
-    # a small table that grows two thousandfold: a fixed number keeps its partitions from being merged
-    candidates = candidates.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     balls = _variants(candidates, [(0, 64)], (max_bits + 1) // 2)
     members = Window.partitionBy("variant")
     before = F.lag("fingerprint").over(members.orderBy("fingerprint"))
