@@ -415,3 +415,14 @@ def test_common_tokens_do_not_pair_all_questions_with_all_chunks(spark):
     words = questions.filter("q < 50").select("q", F.explode(F.split("words", " ")).alias("token")).join(entries, "token")
     shares = words.join(words.groupBy("q").agg(F.sqrt(F.sum(F.col("idf") ** 2)).alias("n")), "q").withColumn("share", F.col("idf") / F.col("n"))
     assert reachable_chunks(shares, postings, "q", ["c"], 3).count() < 50 * 400 / 20
+
+
+def test_questions_keep_few_of_many_equal_chunks(spark):
+    """Made-up texts: hundreds of chunks match a question equally well, and only the first ones are its best."""
+    chunks = spark.createDataFrame([(i, "card fee" if i % 2 else f"branch w{i}") for i in range(600)], "c int, text string")
+    questions = spark.createDataFrame([(q, "which fee") for q in range(40)], "q int, words string")
+    postings, entries = posting_lists(chunks, ["c"], "text")
+    shares = questions.select("q", F.explode(F.split("words", " ")).alias("token")).join(entries, "token").withColumn("share", F.lit(1.0))
+    found = reachable_chunks(shares, postings, "q", ["c"], 3).collect()
+    assert sorted((r.q, r.c) for r in found) == [(q, c) for q in range(40) for c in (1, 3, 5)]
+    assert {(r.c, r["rank"]) for r in tfidf_top_k(chunks, ["c"], "text", questions, "q", "words").collect()} == {(1, 1), (3, 2), (5, 3)}
