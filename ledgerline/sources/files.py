@@ -217,6 +217,14 @@ def parse_json_feed(df: DataFrame, body: str, fields: Mapping[str, str], keep: l
 
 #: Size of a data file that scans read well.
 FILE_BYTES = 256 * 1024 * 1024
+#: Most bytes of rows that one task sorts into a file. Parquet may pack them many times tighter.
+SORTED_BYTES = 512 * 1024 * 1024
+
+
+def row_bytes(df: DataFrame) -> int:
+    """About how many bytes the rows take unpacked: their text and binary values, and eight bytes for each column."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    return df.agg(F.sum(sum(texts, F.lit(8 * len(df.columns)).cast("long")))).first()[0] or 0
 
 
 def hilbert(x: Column, y: Column, bits: int) -> Column:
@@ -237,14 +245,16 @@ def hilbert(x: Column, y: Column, bits: int) -> Column:
 
 def write_clustered(df: DataFrame, path: str, cols: list[str], num_files: int | None = None,
                     along: tuple[str, str] | None = None, bits: int = 6) -> str:
-    """Rewrite as files of about ``FILE_BYTES``, range-partitioned and sorted by ``cols`` so scans skip data.
+    """Rewrite as files of up to ``FILE_BYTES``, range-partitioned and sorted by ``cols`` so scans skip data.
+
+    Each file is sorted by one task, so one of ``SORTED_BYTES`` unpacked rows is full as well.
 
     With ``along`` rows follow a Hilbert curve over two columns (numbers or times) instead, so a filter on either
     one skips most files. Each is first ranked into ``2**bits`` groups of equal size, so skewed values spread as well.
     """
     from ..operators.joins import estimated_bytes
 
-    n = num_files or max(1, -(-(estimated_bytes(df) or 0) // FILE_BYTES))
+    n = num_files or max(1, -(-(estimated_bytes(df) or 0) // FILE_BYTES), -(-row_bytes(df) // SORTED_BYTES))
     out, order = df, cols
     if along:
         kinds = dict(df.dtypes)

@@ -33,3 +33,11 @@ def test_filters_on_either_column_skip_files(spark, tmp_path):
 def test_small_tables_are_one_file(spark, tmp_path):
     write_clustered(spark.range(1000), str(tmp_path / "small"), ["id"])
     assert sum(f.endswith(".parquet") for f in os.listdir(tmp_path / "small")) == 1
+
+
+def test_rows_that_pack_well_still_go_to_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerline.sources.files.SORTED_BYTES", 250_000)
+    rows = spark.range(4000).select("id", F.repeat(F.lit("x"), 234).alias("text"))
+    write_clustered(rows, str(tmp_path / "packed"), ["id"])
+    per_file = [r["count"] for r in spark.read.parquet(str(tmp_path / "packed")).groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert len(per_file) == 4 and sum(per_file) == 4000 and max(per_file) < 2000
