@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -92,3 +93,24 @@ def test_utc_time_reverses_local_time(spark):
     utc = times.select("at", "tz", utc_time(F.to_timestamp("at"), "tz").alias("utc"))
     assert [r[0] for r in utc.select(F.col("utc").cast("string")).collect()] == ["2024-07-01 12:00:00", "2024-01-01 13:00:00"]
     assert utc.filter(local_time("utc", "tz") != F.to_timestamp("at")).count() == 0
+
+
+def test_stockout_risk_groups_more_lines_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerline.plans.operations.TASK_LINES", 20)
+    # made-up lines: product p sells p + 1 units a day on 31 days of January and twice that on 10 days of February
+    january, february = date(2024, 1, 1), date(2024, 2, 1)
+    days = [(january + timedelta(i), 1) for i in range(31)] + [(february + timedelta(i), 2) for i in range(10)]
+    save(spark, tmp_path, "lineitem", [(p, i % 2, float((p + 1) * times), day) for p in range(10) for i, (day, times) in enumerate(days)],
+         "l_partkey long, l_suppkey long, l_quantity double, l_shipdate date")
+    save(spark, tmp_path, "part", [(p, 1) for p in range(10)], "p_partkey long, p_size int")
+    out = operations.stockout_risk(spark, str(tmp_path))
+    tasks = max(spark.sparkContext.defaultParallelism, 21)
+    assert re.search(rf"RepartitionByExpression \[product_id.*\], {tasks}\b", out._jdf.queryExecution().optimizedPlan().toString())
+    got = {(r.product_id, r.month): r for r in out.collect()}
+    assert len(got) == 20
+    for p in range(10):
+        first, second = got[p, january], got[p, february]
+        assert (first.demand, second.demand, first.stock_on_hand) == (31 * (p + 1), 20 * (p + 1), 40)
+        assert second.demand_growth_pct == pytest.approx(100 * (20 - 31) / 31) and first.demand_growth_pct is None
+        assert (first.stockout_days, second.stockout_days) == (31 if p + 1 > 4 / 3 else 0, 10 if 2 * (p + 1) > 4 / 3 else 0)
+        assert first.days_of_cover == pytest.approx(40 / (p + 1)) and first.below_reorder_point == (40 < 14 * (p + 1))
