@@ -7,10 +7,15 @@ same inputs always give the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import md5
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ..functions.keys import md5_prefix_bucket
 from .rows import ordered_row_numbers
@@ -23,6 +28,28 @@ def unit_hash(*cols: str | Column, salt: str = "") -> Column:
     return h / F.lit(float(16 ** 13))
 
 
+def with_unit_hashes(ids: DataFrame, salts: dict[str, str]) -> DataFrame:
+    """Add to a table of row numbers ``id`` one ``unit_hash`` of them for each column name and salt.
+
+    Column expressions turn every hash into text and back, and repeat that in each branch that compares it;
+    here whole batches are hashed once.
+    """
+    schema = StructType([ids.schema["id"], *[StructField(name, DoubleType()) for name in salts]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [b"|%d" % i for i in batch.column("id").to_numpy().tolist()]
+            columns = [batch.column("id")]
+            for salt in salts.values():
+                start = salt.encode()
+                digests = np.frombuffer(b"".join([md5(start + key).digest() for key in keys]), ">u8")
+                # the first 13 hexadecimal digits of each
+                columns.append(pa.array((digests[::2] >> 12) / 16.0 ** 13))
+            yield pa.RecordBatch.from_arrays(columns, ["id", *salts])
+
+    return ids.mapInArrow(run, schema)
+
+
 def weighted_pick(u: Column, choices: list[tuple[str, float]]) -> Column:
     """Pick a label by cumulative weight with ``u`` uniform in [0, 1)."""
     total = sum(w for _, w in choices)
@@ -58,9 +85,11 @@ def generate_table(spark: SparkSession, n: int, columns: list[ColumnSpec],
                    num_partitions: int | None = None) -> DataFrame:
     """``n`` rows from ``spark.range``: padded ids, weighted categories, ranges, spans, keys."""
     df = spark.range(0, n, 1, num_partitions) if num_partitions else spark.range(0, n)
+    hashed = {f"__u{i}": spec.name for i, spec in enumerate(columns) if spec.kind in ("choice", "uniform", "timestamp", "fk")}
+    df = with_unit_hashes(df, hashed) if hashed else df
     cols = []
-    for spec in columns:
-        u = unit_hash("id", salt=spec.name)
+    for i, spec in enumerate(columns):
+        u = F.col(f"__u{i}")
         if spec.kind == "id":
             c = F.concat(F.lit(spec.prefix), F.lpad(F.col("id").cast("string"), spec.width, "0")) \
                 if spec.prefix or spec.width else F.col("id")

@@ -13,6 +13,7 @@ from ledgerline.operators import cdc
 from ledgerline.operators.aggregates import MetricView, histogram, pivot_sum, share_of_total, summarize
 from ledgerline.operators.cleanse import (conform, delete_where, derive_columns, filter_valid, local_time,
                                           normalize_text, update_where)
+from ledgerline.operators.generate import ColumnSpec, generate_table, unit_hash, weighted_pick
 from ledgerline.operators.joins import collated_join, temporal_join
 from ledgerline.operators.privacy import class_probability, mask_pii
 from ledgerline.operators.rows import except_rows, identity_keys, sample_rows, top_k, union_all
@@ -116,3 +117,12 @@ def test_state_as_of_and_current_rows(spark):
     assert now == {1: "b"}
     hist = cdc.apply_scd2(log, ["id"], ["ts", "seq"], ["v"])
     assert [r["v"] for r in cdc.current_rows(hist).collect()] == ["b"]
+
+
+def test_generated_rows_are_hashed_once_per_column(spark):
+    choices = [("a", 0.2), ("b", 0.3), ("c", 0.5)]
+    rows = generate_table(spark, 2000, [ColumnSpec("key", "id"), ColumnSpec("kind", "choice", choices=choices), ColumnSpec("parent", "fk", modulus=77)])
+    assert "md5" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    expected = spark.range(2000).select(F.col("id").alias("key"), weighted_pick(unit_hash("id", salt="kind"), choices).alias("kind"),
+                                        F.floor(unit_hash("id", salt="parent") * 77).alias("parent"))
+    assert sorted(rows.collect()) == sorted(expected.collect())
