@@ -1,0 +1,280 @@
+"""Boosted trees and random forests for two classes, grown from histograms over all training rows.
+
+The rows are packed once into blocks of bin numbers.  For each level of the
+trees every task adds up the histograms of its blocks, Spark merges them by
+tree, and each node's split is chosen from the sums, so no rows reach the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, TaskContext
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..session import checkpoint_root
+
+BINS = 32
+#: How often a row is drawn into a tree's sample of as many rows as there are, by a random 16-bit number.
+DRAWS = np.searchsorted(np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 9)])), (np.arange(65536) + 0.5) / 65536).astype(np.uint8)
+
+
+@dataclass
+class Block:
+    """Training rows: bin numbers by feature, class, weight, what the next tree learns, and the sum of the trees so far."""
+
+    number: tuple[int, int]
+    bins: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray | None
+    target: np.ndarray
+    margin: np.ndarray | None = None
+
+
+@dataclass
+class Trees:
+    """Complete binary trees, one per row of each array; a node that isn't split has the cut ``BINS`` and sends all rows left."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+    @classmethod
+    def empty(cls, trees: int, depth: int) -> Trees:
+        inner = 2 ** depth - 1
+        return cls(np.zeros((trees, inner), np.int64), np.full((trees, inner), BINS, np.uint8), np.zeros((trees, 2 * inner + 1)), np.zeros((trees, inner)))
+
+    def nodes(self, tree: int, bins: np.ndarray, depth: int, row: np.ndarray | None = None) -> np.ndarray:
+        """The node of each row, or of those numbered ``row``, after ``depth`` steps from the root."""
+        n = bins.shape[1]
+        row = np.arange(n) if row is None else row
+        flat, start, cut = bins.ravel(), self.feature[tree] * n, self.cut[tree]
+        node = np.zeros(len(row), np.int64)
+        for _ in range(depth):
+            at = start.take(node, mode="clip")
+            at += row
+            right = flat.take(at, mode="clip") > cut.take(node, mode="clip")
+            node += node
+            node += 1
+            node += right
+        return node
+
+
+def cut_points(df: DataFrame, features: list[str]) -> list[np.ndarray]:
+    """Per feature the upper ends of all bins but the last: each value if there are at most ``BINS``, else quantiles."""
+    steps = [i / BINS for i in range(1, BINS)]
+    found = df.agg(*[F.struct(F.percentile_approx(c, steps).alias("cuts"), F.approx_count_distinct(c).alias("values")).alias(f"f{i}") for i, c in enumerate(features)]).first()
+    few = [i for i in range(len(features)) if found[i]["values"] <= 2 * BINS]
+    values: dict[int, list[float]] = {i: [] for i in few}
+    if few:
+        pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(features[i]).cast("double").alias("v")) for i in few])).alias("p")
+        for i, v in df.select(pairs).select("p.*").filter("v is not null").distinct().collect():
+            values[i].append(v)
+    cuts = [sorted(values[i])[:-1] if 0 < len(values.get(i, [])) <= BINS else found[i]["cuts"] or [] for i in range(len(features))]
+    return [np.unique(np.array(c, float)[np.isfinite(np.array(c, float))]) for c in cuts]
+
+
+def binned(columns: list[np.ndarray], cuts: list[np.ndarray]) -> np.ndarray:
+    """Bin numbers by feature; missing values are in the last bin."""
+    return np.stack([np.searchsorted(c, x).astype(np.uint8) for c, x in zip(cuts, columns)])
+
+
+def pack(df: DataFrame, features: list[str], label: str, weight: str | None, cuts: list[np.ndarray]) -> RDD:
+    """The rows of ``df`` as blocks, kept until they are unpersisted."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, batch in enumerate(batches):
+            if batch.num_rows:
+                *columns, y, w = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+                parts = [binned(columns, cuts).tobytes(), y.astype(np.int8).tobytes(), w.tobytes() if weight else b""]
+                yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([i]), *[pa.array([p], pa.binary()) for p in parts]],
+                                                 ["part", "no", "bins", "label", "weight"])
+
+    def unpack(row) -> Block:
+        y = np.frombuffer(row.label, np.int8)
+        w = np.frombuffer(row.weight) if row.weight else None
+        return Block((row.part, row.no), np.frombuffer(row.bins, np.uint8).reshape(len(cuts), -1), y, w, y.astype(float))
+
+    rows = df.select(*[F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)], F.col(label).cast("double").alias("label"),
+                     (F.col(weight) if weight else F.lit(1.0)).cast("double").alias("weight"))
+    return rows.mapInArrow(run, "part long, no long, bins binary, label binary, weight binary").rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def histograms(blocks: Iterator[Block], trees: Trees, level: int, chosen: np.ndarray, share: float | None, seed: tuple[int, ...]) -> Iterator[tuple[int, np.ndarray]]:
+    """Per tree the rows, weight and weighted target by node of ``level``, chosen feature and bin.
+
+    Each tree sees a ``share`` of the rows, or, if None, as many as there are, drawn with replacement.
+    """
+    count, width, used = chosen.shape
+    sums = np.zeros((count, 3, used, width * BINS))
+    for block in blocks:
+        features, n = block.bins.shape
+        flat = block.bins.ravel()
+        for tree in range(count):
+            draw = np.random.default_rng((*seed, tree, *block.number))
+            times = DRAWS.take(draw.integers(0, 65536, n, np.uint16), mode="clip") if share is None else draw.random(n, np.float32) < share
+            row = np.flatnonzero(times)
+            times = times.take(row, mode="clip").astype(float)
+            weight = times if block.weight is None else times * block.weight.take(row, mode="clip")
+            target = weight * block.target.take(row, mode="clip")
+            node = trees.nodes(tree, block.bins, level, row)
+            node -= width - 1
+            key = node * BINS
+            for j in range(used):
+                start = chosen[tree, :, j] * n
+                at = row + (j * n if used == features else start.take(node, mode="clip"))
+                at = key + flat.take(at, mode="clip")
+                sums[tree, 0, j] += np.bincount(at, times, width * BINS)
+                sums[tree, 2, j] += np.bincount(at, target, width * BINS)
+                if block.weight is not None:
+                    sums[tree, 1, j] += np.bincount(at, weight, width * BINS)
+    yield from enumerate(sums)
+
+
+def best_splits(sums: np.ndarray, least: int, weighted: bool) -> tuple[np.ndarray, ...]:
+    """Per node the gain, place among the chosen features, cut, and mean target of all, left and right rows.
+
+    The gain is the fall in squared error, which for classes 0 and 1 is half the fall in Gini impurity.
+    """
+    if not weighted:
+        sums[1] = sums[0]
+    per_node = sums.reshape(3, sums.shape[1], -1, BINS).transpose(0, 2, 1, 3)
+    left = per_node.cumsum(3)
+    total = left[..., -1:]
+    left = left[..., :-1]
+    right = total - left
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = left[2] ** 2 / left[1] + right[2] ** 2 / right[1] - total[2] ** 2 / total[1]
+        gain = np.where((left[0] >= least) & (right[0] >= least) & (gain > 1e-9 * total[1]), gain, 0).reshape(len(gain), -1)
+        at, node = gain.argmax(1), np.arange(len(gain))
+        place, cut = at // (BINS - 1), at % (BINS - 1)
+        mean = [np.nan_to_num(x[2] / x[1]) for x in (total[:, :, 0, 0], left[:, node, place, cut], right[:, node, place, cut])]
+    return gain[node, at], place, cut, *mean
+
+
+def grow(rows: RDD, count: int, depth: int, features: int, used: int, least: int, share: float | None, weighted: bool, seed: tuple[int, ...]) -> Trees:
+    """``count`` trees at once, level by level; each node may split by ``used`` of the features."""
+    trees, draw = Trees.empty(count, depth), np.random.default_rng(seed)
+    open_nodes = np.ones((count, 1), bool)
+    for level in range(depth):
+        width = 2 ** level
+        chosen = np.sort(draw.random((count, width, features)).argsort(2)[:, :, :used], 2)
+        sums, split = rows.mapPartitions(partial(histograms, trees=trees, level=level, chosen=chosen, share=share, seed=seed)), partial(best_splits, least=least, weighted=weighted)
+        if count == 1:                                   # a single small histogram needs no shuffle
+            found = [(0, split(sums.values().reduce(np.add)))]
+        else:
+            found = sums.reduceByKey(np.add, min(count, rows.getNumPartitions())).mapValues(split).collect()
+        grown = np.zeros((count, width), bool)
+        for tree, (gain, place, cut, mean, left, right) in found:
+            if level == 0:
+                trees.value[tree, 0] = mean[0]
+            k = np.flatnonzero(open_nodes[tree] & (gain > 0))
+            node = k + width - 1
+            grown[tree, k] = True
+            trees.feature[tree, node], trees.cut[tree, node], trees.gain[tree, node] = chosen[tree, k, place[k]], cut[k], gain[k]
+            trees.value[tree, 2 * node + 1], trees.value[tree, 2 * node + 2] = left[k], right[k]
+        open_nodes = grown.repeat(2, 1)
+        if not grown.any():
+            break
+    for node in range(trees.cut.shape[1]):
+        whole = trees.cut[:, node] == BINS
+        trees.value[whole, 2 * node + 1] = trees.value[whole, node]
+    return trees
+
+
+@dataclass
+class TreeModel:
+    """Fitted trees; ``transform`` adds the vector column ``probability`` of classes 0 and 1."""
+
+    features: list[str]
+    cuts: list[np.ndarray]
+    trees: Trees
+    steps: np.ndarray
+    boosted: bool
+
+    def score(self, columns: list[np.ndarray]) -> np.ndarray:
+        """The probability of class 1."""
+        bins, depth = binned(columns, self.cuts), self.trees.cut.shape[1].bit_length()
+        total = np.zeros(bins.shape[1])
+        for tree, step in enumerate(self.steps):
+            total += step * self.trees.value[tree].take(self.trees.nodes(tree, bins, depth))
+        return 1 / (1 + np.exp(-2 * total)) if self.boosted else total
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        def run(*columns: pd.Series) -> pd.Series:
+            return pd.Series(self.score([c.to_numpy(float) for c in columns]))
+
+        p = F.pandas_udf(run, "double")(*[F.col(c).cast("double") for c in self.features])
+        return df.withColumn("__p", p).withColumn("probability", array_to_vector(F.array(1 - F.col("__p"), F.col("__p")))).drop("__p")
+
+    @property
+    def importances(self) -> np.ndarray:
+        """Each feature's share of the gain, averaged over the trees."""
+        gain = np.array([np.bincount(f, g, len(self.features)) for f, g in zip(self.trees.feature, self.trees.gain)])
+        mean = (gain / np.maximum(gain.sum(1, keepdims=True), 1e-300)).sum(0)
+        return mean / max(mean.sum(), 1e-300)
+
+
+def boosted(block: Block, trees: Trees, step: float) -> Block:
+    """The block after one more tree; the next learns the slope of the log loss."""
+    value = step * trees.value[0].take(trees.nodes(0, block.bins, trees.cut.shape[1].bit_length()))
+    margin = value if block.margin is None else block.margin + value
+    sign = 2.0 * block.label - 1
+    return replace(block, margin=margin, target=4 * sign / (1 + np.exp(2 * sign * margin)))
+
+
+def signed(block: Block) -> Block:
+    return replace(block, target=2.0 * block.label - 1)
+
+
+@dataclass
+class TreeLearner:
+    """Settings of boosted trees (with a ``step``) or of a random forest (without one)."""
+
+    features: list[str]
+    label: str
+    trees: int
+    depth: int
+    least: int
+    seed: int
+    step: float | None = None
+    share: float | None = None
+    weight: str | None = None
+
+    def fit(self, df: DataFrame) -> TreeModel:
+        cuts = cut_points(df, self.features)
+        rows = pack(df, self.features, self.label, self.weight, cuts)
+        if not rows.count():                             # packs all partitions at once
+            raise ValueError("there are no rows to learn from")
+        kind = (self.depth, len(self.features))
+        if self.step is None:
+            used = int(np.ceil(np.sqrt(len(self.features))))
+            trees = grow(rows, self.trees, *kind, used, self.least, self.share, self.weight is not None, (self.seed,))
+            steps = np.full(self.trees, 1 / self.trees)
+        else:
+            trees, steps = self._boost(df, rows, kind)
+        rows.unpersist()
+        return TreeModel(self.features, cuts, trees, steps, self.step is not None)
+
+    def _boost(self, df: DataFrame, rows: RDD, kind: tuple[int, int]) -> tuple[Trees, np.ndarray]:
+        """The first tree learns the classes, -1 and 1, and counts in full; each later one corrects the sum so far by a step."""
+        checkpoint_root(df.sparkSession)
+        steps = np.array([1.0] + [self.step] * (self.trees - 1))
+        grown, old, now = [], None, rows.map(signed)
+        for i, step in enumerate(steps):
+            grown.append(grow(now, 1, *kind, len(self.features), self.least, self.share, self.weight is not None, (self.seed, i)))
+            if old is not None:
+                old.unpersist()
+            if i + 1 < len(steps):
+                old, now = now, now.map(partial(boosted, trees=grown[-1], step=step)).persist(StorageLevel.MEMORY_AND_DISK)
+                if i % 20 == 19:
+                    now.checkpoint()                     # so that a lost block isn't computed from the first tree on
+        now.unpersist()
+        return Trees(*(np.concatenate([getattr(t, c) for t in grown]) for c in ("feature", "cut", "value", "gain"))), steps

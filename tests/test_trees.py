@@ -1,0 +1,40 @@
+"""Tree learners against exhaustive search; all rows are made up for the test."""
+
+import math
+import random
+
+import pytest
+
+from ledgerline.operators.trees import TreeLearner
+
+
+def test_the_first_split_is_the_best_over_all_partitions(spark):
+    rnd = random.Random(3)
+    rows = [(float(rnd.randrange(20)), float(rnd.random() < 0.02), None if i % 50 == 0 else float(rnd.randrange(9))) for i in range(2000)]
+    rows = [(*r, float(rnd.random() < (0.9 if r[1] else 0.1 + 0.02 * r[0]))) for r in rows]
+    df = spark.createDataFrame(rows, "a double, rare double, gaps double, label double").repartition(5)
+    model = TreeLearner(["a", "rare", "gaps"], "label", 1, 1, 10, 1, step=0.1, share=1.0).fit(df)
+
+    def means(f, cut):
+        sides = [[2 * r[3] - 1 for r in rows if (r[f] is not None and r[f] <= cut) == low] for low in (True, False)]
+        return [sum(s) / len(s) for s in sides], sum(sum(s) ** 2 / len(s) for s in sides)
+
+    tried = [(means(f, cut), f, cut) for f in range(3) for cut in {r[f] for r in rows if r[f] is not None}
+             if 10 <= sum(r[f] is not None and r[f] <= cut for r in rows) <= 1990]
+    (best, _), f, cut = max(tried, key=lambda t: t[0][1])
+    got = {(r[f] is not None and r[f] <= cut, round(r.probability[1], 9)) for r in model.transform(df).collect()}
+    assert got == {(True, round(1 / (1 + math.exp(-2 * best[0])), 9)), (False, round(1 / (1 + math.exp(-2 * best[1])), 9))}
+
+
+def test_a_forest_finds_a_rare_flag_and_weighs_classes(spark):
+    rows = [(float(i % 97), float(i % 100 == 0), float(i % 100 == 0 and i % 400 != 0), 50.0 if i % 100 == 0 and i % 400 != 0 else 0.5) for i in range(8000)]
+    df = spark.createDataFrame(rows, "noise double, flag double, label double, w double").repartition(3)
+    model = TreeLearner(["noise", "flag"], "label", 10, 3, 10, 1, weight="w").fit(df)
+    scores = {r.flag: r.probability[1] for r in model.transform(df).collect()}
+    assert scores[1.0] > 0.9 and scores[0.0] < 0.1       # 3 in 4 flagged rows, but 300 in 301 by weight
+    assert model.importances.argmax() == 1 and model.importances.sum() == pytest.approx(1)
+
+
+def test_trees_need_rows(spark):
+    with pytest.raises(ValueError, match="no rows"):
+        TreeLearner(["a"], "label", 1, 1, 1, 1, step=0.1, share=1.0).fit(spark.createDataFrame([], "a double, label double"))
