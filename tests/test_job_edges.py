@@ -109,6 +109,20 @@ def test_classifier_metrics_by_hand(spark):
     assert m.roc_auc == pytest.approx(4 / 6)             # of six pairs, four are in the right order
 
 
+def test_held_out_rows_are_scored_once(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    scored = spark.sparkContext.accumulator(0)
+
+    def score(i):
+        scored.add(1)
+        return i / 10
+
+    p = F.udf(score, "double")("id")
+    df = spark.range(10).select((F.col("id") % 2).cast("double").alias("label"), array_to_vector(F.array(F.lit(0.0), p)).alias("probability"))
+    assert ml.evaluate_classifier(df).accuracy == 0.6 and scored.value == 10
+
+
 def test_tier_backtest(spark):
     risk = spark.createDataFrame([(1, "HIGH", 10), (2, "HIGH", 20), (3, "LOW", 30), (4, "LOW", 40), (5, "LOW", 50), (6, "MEDIUM", 1)],
                                  "customer_id long, churn_risk_tier string, total_amount int")
